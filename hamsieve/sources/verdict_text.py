@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve import storage
+from hamsieve.runtime import task_count
+from hamsieve.sources.text_files import LINE_KEYS
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 # The list of input files, which tells the names behind the ids. Spark's readers skip the folder.
 _INPUTS = "_inputs"
 
+_PART_PATH = r"/file_id=(-?\d+)/part-(\d+)[^/]*$"
 _FILES_PER_BATCH = 1024
 
 
@@ -33,8 +36,10 @@ def output_name(stamp: str | None = None) -> str:
 
 def write_verdict_text(verdicts: DataFrame, files: DataFrame, folder: str) -> None:
     """Write rows ``file_id, line_no, line``. The folder appears whole or not at all."""
-    with storage.staged(verdicts.sparkSession, folder) as path:
-        in_order = verdicts.orderBy("file_id", "line_no").select("file_id", "line")
+    spark = verdicts.sparkSession
+    ranges = verdicts.select(*LINE_KEYS, "line").repartitionByRange(task_count(spark), *LINE_KEYS)
+    in_order = ranges.sortWithinPartitions(*LINE_KEYS).drop("line_no")
+    with storage.staged(spark, folder) as path:
         in_order.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(path)
         files.select("file_id", "file_name").write.parquet(f"{path}/{_INPUTS}/files")
 
@@ -56,13 +61,12 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """For each input file, the line count, size and SHA-256 of its output as it is stored."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary, file_id bigint"
+    file_id, part_no = (F.regexp_extract("path", _PART_PATH, group).cast("long") for group in (1, 2))
     digests = (
-        spark.read.format("binaryFile")
-        .schema(schema)
-        .load(folder)
+        spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        .withColumn("file_id", file_id)
         .repartition("file_id")
-        .sortWithinPartitions("file_id", F.regexp_extract("path", r"/part-(\d+)[^/]*$", 1).cast("int"))
+        .sortWithinPartitions("file_id", part_no)
         .select("file_id", "content")
         .mapInArrow(_digest_parts, "file_id bigint, n_lines bigint, n_bytes bigint, sha256 string")
     )

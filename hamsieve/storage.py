@@ -22,6 +22,11 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    file_system, resolved = _resolve(spark, path)
+    file_system.delete(resolved, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
@@ -84,8 +89,7 @@ def staging_area(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, resolved = _resolve(spark, path)
-        file_system.delete(resolved, True)
+        _delete(spark, path)
 
 
 @contextmanager
@@ -96,6 +100,21 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
         publish(spark, path, target)
 
 
+class RollingFile:
+    """A series of small files, each of which makes the one that this object wrote before it needless."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last_written: str | None = None
+
+    def write(self, path: str, content: bytes) -> None:
+        with staged(self._spark, path) as staging:
+            write_bytes(self._spark, staging, content)
+        if self._last_written is not None:
+            _delete(self._spark, self._last_written)
+        self._last_written = path
+
+
 def next_version(spark: SparkSession, location: str) -> str:
     return f"{location}/version={highest_number(spark, location, 'version') + 1}"
 
