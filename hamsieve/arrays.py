@@ -38,6 +38,17 @@ def to_vectors(matrix: np.ndarray, present: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.reshape(-1), present * matrix.shape[1], present)
 
 
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value, which the JVM copies without looking at its components."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
+
+
+def from_bytes(column: pa.ChunkedArray, dtype: type = np.float32) -> np.ndarray:
+    """The inverse of ``to_bytes``, for at least one row."""
+    return np.frombuffer(b"".join(column.to_numpy()), dtype).reshape(len(column), -1)
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", matrix, matrix)
 

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsieve import defaults
-from hamsieve.functions.vectors import has_direction
 from hamsieve.operators import kmeans
 from hamsieve.operators.classifier import validate_checkpoints
 from hamsieve.operators.cleaning import PRESETS, TOKENIZERS, Cleaner
@@ -20,6 +19,7 @@ from hamsieve.operators.features import Featurizer
 from hamsieve.operators.labels import LAYOUTS
 from hamsieve.operators.training import TrainingSettings
 from hamsieve.operators.transformer import TransformerEncoder
+from hamsieve.operators.vector_table import VectorTable
 from hamsieve.plans import labelling, scoring, training
 from hamsieve.session import build_session
 from hamsieve.sources import csv_files
@@ -144,8 +144,8 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 
 
 def _rescore(spark: SparkSession, options: Namespace) -> DataFrame:
-    featurizer = _featurizer(spark, options)
-    scoring.store_verdicts(read_table(spark, options.input, "message_feed"), _model(options), options.output, featurizer)
+    feed, featurizer = read_table(spark, options.input, "message_feed"), _featurizer(spark, options)
+    scoring.store_verdicts(feed, _model(options), options.output, featurizer)
     return scoring.rescore(spark, options.output, _model(options), featurizer)
 
 
@@ -160,8 +160,7 @@ def _label_lines(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _find_clusters(spark: SparkSession, options: Namespace) -> DataFrame:
-    vectors = read_table(spark, options.input, "sentence_vectors").where(has_direction("embedding"))
-    clustering = kmeans.fixed_start(vectors, "example_id", "embedding", defaults.VECTOR_WIDTH)
+    clustering = kmeans.fixed_start(VectorTable(read_table(spark, options.input, "sentence_vectors")))
     return save_clusters(spark, clustering, options.output).select("cluster", "n_members", "cost")
 
 
@@ -202,6 +201,7 @@ def build_parser() -> ArgumentParser:
 
     from_text = (_output_option, _feature_options)
     with_model = (*from_text, _model_options)
+    on_vectors = (_output_option, _model_options)
 
     add("check-csv", "count the faults and classes in labelled CSV files", _check_csv)
     add("check-weights", "validate the checkpoints of a weights table", _check_weights)
@@ -209,7 +209,7 @@ def build_parser() -> ArgumentParser:
     train = add("train", "train on labelled CSV files", _train, *from_text, _layout_option, _training_options)
     train.add_argument("--split-first", action="store_true", help="hold out the test set before balancing")
     add("train-on-vectors", "train on labelled vectors", _train_on_vectors, _output_option, _training_options)
-    add("fine-tune", "tune a model on labelled vectors", _fine_tune, _output_option, _model_options, _training_options)
+    add("fine-tune", "tune a model on labelled vectors", _fine_tune, *on_vectors, _training_options)
 
     score = add("score", "write a verdict for each line of message files", _score, *with_model)
     score.add_argument("--stamp", metavar="YYYYmmdd_HHMMSS", help="name of the run, to complete a stopped one")
@@ -227,7 +227,7 @@ def build_parser() -> ArgumentParser:
         ("stream-hourly", "track the feed's spam share per hour", monitoring.track_hourly_spam_rate),
     ):
         add(name, summary, _scoring_stream(job), *with_model, _pace_options)
-    add("stream-metrics", "track metrics on labelled vectors", _stream_metrics, _output_option, _model_options, _pace_options)
+    add("stream-metrics", "track metrics on labelled vectors", _stream_metrics, *on_vectors, _pace_options)
     paced = (*from_text, _pace_options)
     add("stream-vectors", "embed arriving messages", _stream_vectors, *paced, _layout_option, cleaning="lemmas")
     labels = add("stream-labels", "label arriving messages by cluster", _stream_labels, *paced, cleaning="lemmas")

@@ -11,13 +11,17 @@ WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 # A run of letters and numbers, or any other single character that isn't white space.
 TOKEN_PATTERN = rf"[\p{{L}}\p{{N}}]++|[^{WHITE_SPACE}]"
 
-# Characters that end a line, for use inside a character class. CR followed by LF is one line end.
-LINE_ENDS = r"\n\x0b\x0c\r\x1c-\x1e\x85\x{2028}\x{2029}"
+# Characters that end a line, for use inside a character class: vertical white space (LF, VT, FF, CR,
+# NEL and the line and paragraph separators) and the file, group and record separators.
+LINE_ENDS = r"\v\x1c-\x1e"
 
 
 def lower(text: Column | str) -> Column:
-    """Unicode's full lower-case mapping, including the final sigma."""
-    return F.lower(text)
+    """Unicode's full lower-case mapping, including the final sigma.
+
+    Without the collation, the result would depend on the locale of each executor's JVM.
+    """
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
 def remove_numbers(text: Column | str) -> Column:
@@ -37,7 +41,7 @@ def remove_single_letters(text: Column | str) -> Column:
     at the beginning of a run, which keeps heavily padded texts linear.
     """
     space = f"[{WHITE_SPACE}]"
-    return F.regexp_replace(text, f"(?<!{space}){space}++[a-zA-Z]{space}++", " ")
+    return F.regexp_replace(text, f"{space}(?<!{space}{space}){space}*+[a-zA-Z]{space}++", " ")
 
 
 def tokenize(text: Column | str) -> Column:

@@ -12,13 +12,13 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hamsieve.defaults import SEED
@@ -82,7 +82,6 @@ class VectorBlocks:
     """A DataFrame with one row per block: ``block``, the packed ``vectors``, and an array per column."""
 
     frame: DataFrame
-    n_rows: int
     width: int
     n_blocks: int
     n_tasks: int
@@ -96,10 +95,13 @@ class VectorBlocks:
         width: int,
         columns: Sequence[str],
         seed: int = SEED,
+        max_rows: int | None = None,
     ) -> VectorBlocks:
-        """Pack complete ``vectors`` and the non-null integer ``columns`` of rows identified by ``keys``."""
-        n_rows = rows.count()
-        n_blocks = _block_count(n_rows, width)
+        """Pack complete ``vectors`` and the non-null integer ``columns`` of rows identified by ``keys``.
+
+        ``max_rows``, an upper bound on their number, saves the scan that would count them.
+        """
+        n_blocks = _block_count(rows.count() if max_rows is None else max_rows, width)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = min(n_blocks, max(cores, math.ceil(n_blocks / _MAX_BLOCKS_PER_TASK)))
 
@@ -116,11 +118,21 @@ class VectorBlocks:
         )
         schema = ", ".join(["block int", "vectors binary", *(f"{name} array<bigint>" for name in columns)])
         packed = dealt.repartitionById(n_tasks, "block").groupBy("block").applyInArrow(pack_block, schema)
-        return cls(cut_lineage(packed), n_rows, width, n_blocks, n_tasks)
+        return cls(cut_lineage(packed), width, n_blocks, n_tasks)
+
+    @cached_property
+    def _totals(self) -> Row:
+        content = self.frame.columns
+        return self.frame.agg(F.sum(F.size(content[-1])), F.bit_xor(F.xxhash64(*content))).first()
+
+    @property
+    def n_rows(self) -> int:
+        return self._totals[0] or 0
 
+    @property
     def digest(self) -> int | None:
         """A fingerprint of the packed content."""
-        return self.frame.agg(F.bit_xor(F.xxhash64(*self.frame.columns))).first()[0]
+        return self._totals[1]
 
     def to_rows(self, convert: Callable[[Block, Any], pa.RecordBatch], schema: str, model: Any) -> DataFrame:
         """The rows that ``convert(block, model)`` gives for each block. ``model`` is broadcast."""

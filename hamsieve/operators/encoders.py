@@ -85,17 +85,15 @@ class TokenEncoder:
         self.max_tokens = max_tokens
         self._max_broadcast_tokens = max_broadcast_bytes // (4 * width)
 
+    @staticmethod
+    def method(width: int = VECTOR_WIDTH, max_tokens: int = MAX_TOKENS) -> dict[str, Any]:
+        """The settings that don't depend on the vocabulary."""
+        return {"kind": "tokens", "width": width, "max_tokens": max_tokens, "token_pattern": TOKEN_PATTERN}
+
     @cached_property
     def settings(self) -> dict[str, Any]:
         size, digest = self.vocabulary.agg(F.count("*"), F.bit_xor(F.xxhash64("token", "value"))).first()
-        return {
-            "kind": "tokens",
-            "width": self.width,
-            "max_tokens": self.max_tokens,
-            "token_pattern": TOKEN_PATTERN,
-            "vocabulary_size": size,
-            "vocabulary_digest": digest,
-        }
+        return {**self.method(self.width, self.max_tokens), "vocabulary_size": size, "vocabulary_digest": digest}
 
     @cached_property
     def _sum_broadcast_vectors(self) -> Callable[[Column], Column] | None:

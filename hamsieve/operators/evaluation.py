@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hamsieve.defaults import BATCH_SIZE, LOSS_SCALE
 from hamsieve.functions.scores import cross_entropy, spam_probability
 from hamsieve.operators.ranking import sorted_positions
+from hamsieve.runtime import cut_lineage
 
 # The cells of the confusion matrix, each with its true and its predicted class.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -108,26 +109,25 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     return with_metrics(counts.where(F.col("threshold_pct").between(1, 99)).fillna(0))
 
 
-def consecutive_batches(rows: DataFrame, keys: Sequence[str], batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_id``, cutting the rows into batches in key order. The last batch may be short."""
-    numbered = sorted_positions(rows, keys, "batch_id")
-    return numbered.withColumn("batch_id", F.expr(f"batch_id div {batch_size:d}"))
+def pass_loss(scored: DataFrame, key: str, models: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """For each ``model_name`` of ``models``, the cross-entropy of one pass in batches in ``key`` order.
 
-
-def pass_loss(scored: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each row of ``groups``, the cross-entropy of one pass over rows with a ``batch_id``.
-
-    ``mean_loss`` is the mean over examples; ``scaled_loss`` is on the scale that training reports.
+    ``scored`` has a row per example and model. ``mean_loss`` is the mean over examples, and
+    ``scaled_loss`` is on the scale that training reports. Only the losses are sorted, not the vectors.
     """
-    batches = scored.groupBy(*groups.columns, "batch_id").agg(
-        F.count("*").alias("size"), F.sum(cross_entropy(F.col("logits"), F.col("label_id"))).alias("loss")
+    losses = scored.select(key, "model_name", cross_entropy(F.col("logits"), F.col("label_id")).alias("loss"))
+    rows_per_batch = batch_size * models.count()
+    batches = (
+        sorted_positions(cut_lineage(losses), [key, "model_name"], "position")
+        .groupBy("model_name", F.expr(f"position div {rows_per_batch:d}"))
+        .agg(F.count("*").alias("size"), F.sum("loss").alias("loss"))
     )
     return (
-        batches.unionByName(groups, allowMissingColumns=True)
-        .groupBy(*groups.columns)
+        batches.unionByName(models, allowMissingColumns=True)
+        .groupBy("model_name")
         .agg(
             F.coalesce(F.sum("size"), F.lit(0)).alias("n_examples"),
-            F.count("batch_id").alias("n_batches"),
+            F.count("size").alias("n_batches"),
             (F.sum("loss") / F.sum("size")).alias("mean_loss"),
             (F.sum(F.col("loss") / F.col("size")) / LOSS_SCALE).alias("scaled_loss"),
         )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsieve.defaults import LABELS, VECTOR_WIDTH
 from hamsieve.functions.vectors import all_finite
 from hamsieve.operators.ranking import sorted_positions
-from hamsieve.runtime import cut_lineage
+from hamsieve.runtime import collect_if_small, cut_lineage
 
 # The label and text columns of each input layout. A header that fits both has the first layout.
 LAYOUTS = {"mail": ("label", "text"), "sms": ("v1", "v2")}
@@ -33,14 +34,21 @@ def label_code() -> Column:
     return F.nullif(F.array_position(F.lit(list(LABELS)), F.col("label")), F.lit(0)) - 1
 
 
-def factorize(rows: DataFrame, label: str = "label", order: str = "row_id") -> DataFrame:
+def factorize(
+    rows: DataFrame, label: str = "label", order: str = "row_id", max_broadcast_labels: int = 100_000
+) -> DataFrame:
     """Add ``label_id``: labels numbered from 0 by first appearance in ``order``, and -1 for null.
 
-    Adaptive execution broadcasts the codes once it has seen that they are few, and otherwise splits the
-    partitions of common labels.
+    Few labels are broadcast. Very many are numbered on the cluster and joined, where the skew join
+    splits the common ones.
     """
     first_seen = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.min(order).alias("_first"))
-    codes = sorted_positions(cut_lineage(first_seen), ["_first"], "label_id").drop("_first")
+    few = collect_if_small(first_seen, max_broadcast_labels)
+    if few is None:
+        codes = sorted_positions(cut_lineage(first_seen), ["_first"], "label_id").hint("merge")
+    else:
+        numbered = few.sort_by("_first").append_column("label_id", [np.arange(len(few))])
+        codes = F.broadcast(rows.sparkSession.createDataFrame(numbered))
     coded = rows.join(codes, label, "left")
     return coded.select(*rows.columns, F.coalesce("label_id", F.lit(-1)).alias("label_id"))
 

@@ -20,7 +20,7 @@ MEAN_DECAY = 0.9
 PEAK_DECAY = 0.999
 EPSILON = 1e-8
 
-_ROWS_PER_PRODUCT = 96
+_ROWS_PER_PRODUCT = 192
 _PARAMETERS_PER_STEP = 2**15
 
 

@@ -15,7 +15,7 @@ from hamsieve.operators.cleaning import Cleaner
 from hamsieve.operators.encoders import Encoder
 from hamsieve.operators.evaluation import evaluate
 from hamsieve.operators.features import Featurizer
-from hamsieve.runtime import local_table
+from hamsieve.runtime import local_table, names_table
 from hamsieve.sources.models import valid_checkpoints
 
 MARGIN_PERCENTS = (1, 10, 25, 50, 75, 90, 99)
@@ -54,7 +54,7 @@ def compare_cleanings(
         outcomes.append(F.struct(F.lit(name).alias("cleaning"), F.col(column).alias("prediction")))
     stacked = messages.select("label_id", "prediction_0", F.inline(F.array(*outcomes)))
     n_changed = F.count_if(F.col("prediction") != F.col("prediction_0")).alias("n_changed")
-    groups = local_table(messages.sparkSession, [[name] for name in cleaners], "cleaning string")
+    groups = names_table(messages.sparkSession, "cleaning", cleaners)
     return evaluate(stacked, groups, also=[n_changed])
 
 

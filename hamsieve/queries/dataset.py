@@ -7,13 +7,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamsieve.functions.vectors import has_direction
 from hamsieve.operators.classifier import Classifier
 from hamsieve.operators.cleaning import PRESETS, Cleaner
 from hamsieve.operators.dictionaries import Lemmatizer, StopList
 from hamsieve.operators.encoders import TokenEncoder
 from hamsieve.operators.features import Featurizer
 from hamsieve.operators.labels import select_label_text
+from hamsieve.operators.vector_table import VectorTable
 from hamsieve.runtime import spread
 from hamsieve.sources.models import ModelSource
 from hamsieve.sources.tables import read_table
@@ -40,9 +40,9 @@ class Dataset:
     def both_corpora(self) -> DataFrame:
         return self.corpus("mail").unionByName(self.corpus("sms"))
 
-    def directed_vectors(self) -> DataFrame:
+    def vectors(self) -> VectorTable:
         """The delivered vectors that are neither damaged nor zero, whatever their label."""
-        return self.table("sentence_vectors").where(has_direction("embedding"))
+        return VectorTable(self.table("sentence_vectors"))
 
     @cached_property
     def encoder(self) -> TokenEncoder:

@@ -12,7 +12,7 @@ from hamsieve.plans import reports
 from hamsieve.queries import sql_fragments as sql
 from hamsieve.queries.dataset import FEED_MODEL, FILE_MODEL, Dataset
 from hamsieve.queries.models import VALID_CHECKPOINT_NAMES_SQL
-from hamsieve.runtime import local_table, spread
+from hamsieve.runtime import names_table, spread
 
 
 def _scored_mail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +125,8 @@ SELECT *, {sql.METRICS} FROM counts"""
 def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-entropy of both released classifiers over one ordered pass through the delivered vectors."""
     data, names = Dataset(spark, data_dir), (FILE_MODEL, FEED_MODEL)
-    batched = evaluation.consecutive_batches(usable_examples(data.table("sentence_vectors")), ["example_id"])
-    scored = score_with_each(batched, [data.classifier(name) for name in names])
-    return evaluation.pass_loss(scored, local_table(spark, [[name] for name in names], "model_name string"))
+    scored = score_with_each(usable_examples(data.table("sentence_vectors")), list(map(data.classifier, names)))
+    return evaluation.pass_loss(scored, "example_id", names_table(spark, "model_name", names))
 
 
 PASS_LOSS_SQL = f"""WITH {sql.EXAMPLES}, {sql.example_scores("examples", "'rev1', 'rev2'")}, losses AS (

@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamsieve.defaults import VECTOR_WIDTH
 from hamsieve.operators.classifier import WEIGHTS_SCHEMA, validate_checkpoints
+from hamsieve.operators.encoders import TokenEncoder
 from hamsieve.queries.dataset import Dataset
 from hamsieve.runtime import local_table, work_dir
 from hamsieve.sources import models
@@ -38,7 +38,7 @@ VALID_CHECKPOINT_NAMES_SQL = f"SELECT model_name FROM ({CHECKPOINT_FAULTS_SQL})
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each valid checkpoint as a model of its own, and return the weights as loaded from there."""
-    features = models.delivered_vectors(VECTOR_WIDTH)
+    features = {"encoder": TokenEncoder.method()}
     restored = [local_table(spark, [], WEIGHTS_SCHEMA)]
     for classifier in models.valid_checkpoints(Dataset(spark, data_dir).table("model_weights")):
         location = work_dir(spark, "model")

@@ -31,5 +31,4 @@ def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed, split and balance both corpora, store both sides and return them together."""
     data, output = Dataset(spark, data_dir), work_dir(spark, "training-set")
     stored = prepare_training_set(data.both_corpora(), CORPUS_KEYS, output, data.featurizer())
-    both_sides = stored["train"].unionByName(stored["test"])
-    return both_sides.select(*CORPUS_KEYS, "copy_no", "split", "label_id", "embedding")
+    return stored["train"].unionByName(stored["test"])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamsieve.defaults import VECTOR_WIDTH
 from hamsieve.operators import kmeans
 from hamsieve.queries import sql_fragments as sql
 from hamsieve.queries.dataset import FEED_MODEL, FILE_MODEL, Dataset
@@ -81,6 +80,5 @@ SELECT row_id, label, text AS cleaned, embedding FROM lemmas LEFT JOIN text_vect
 def stream_pseudo_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fixed-start clusters of the delivered vectors, then label the feed by the nearest of them."""
     data, clusters, output = Dataset(spark, data_dir), work_dir(spark, "clusters"), work_dir(spark, "feed-labels")
-    clustering = kmeans.fixed_start(data.directed_vectors(), "example_id", "embedding", VECTOR_WIDTH)
-    save_clusters(spark, clustering, clusters)
+    save_clusters(spark, kmeans.fixed_start(data.vectors()), clusters)
     return labelling.label_feed(spark, data.path("message_feed"), clusters, output, data.featurizer("lemmas"))

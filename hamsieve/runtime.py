@@ -6,7 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,19 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the user hasn't chosen a value for."""
+    added = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in added.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan over all cores before costly per-row work. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -78,3 +92,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def names_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    return local_table(spark, ([name] for name in names), f"{column} string")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve import storage
-from hamsieve.runtime import task_count
+from hamsieve.runtime import default_settings, task_count
 from hamsieve.sources.text_files import LINE_KEYS
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -24,6 +24,9 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 # The list of input files, which tells the names behind the ids. Spark's readers skip the folder.
 _INPUTS = "_inputs"
 
+# Left unset, Spark lists each of the many small folders in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _PART_PATH = r"/file_id=(-?\d+)/part-(\d+)[^/]*$"
 _FILES_PER_BATCH = 1024
 
@@ -62,9 +65,10 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """For each input file, the line count, size and SHA-256 of its output as it is stored."""
     file_id, part_no = (F.regexp_extract("path", _PART_PATH, group).cast("long") for group in (1, 2))
+    with default_settings(spark, {_LISTING_TASKS: task_count(spark)}):
+        parts = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     digests = (
-        spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        .withColumn("file_id", file_id)
+        parts.withColumn("file_id", file_id)
         .repartition("file_id")
         .sortWithinPartitions("file_id", part_no)
         .select("file_id", "content")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from hamsieve import storage
-from hamsieve.runtime import task_count
+from hamsieve.runtime import default_settings, task_count
 from hamsieve.sources.tables import SCHEMAS
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -54,18 +54,10 @@ def run_batches(
     trigger = {"processingTime": pace.follow} if pace.follow else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).trigger(**trigger)
 
-    # A query copies the session's settings as it starts. Settings that the user has made are kept.
-    preferred = {"spark.sql.shuffle.partitions": str(task_count(spark))}
-    if state_on_disk:
-        preferred[_STATE_PROVIDER] = _ROCKSDB
-    added = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
-    try:
-        for key, value in added.items():
-            spark.conf.set(key, value)
+    # A query copies the session's settings as it starts, and adaptive execution doesn't size its state.
+    provider = {_STATE_PROVIDER: _ROCKSDB} if state_on_disk else {}
+    with default_settings(spark, {"spark.sql.shuffle.partitions": task_count(spark), **provider}):
         query = writer.start(checkpointLocation=f"{output_location}/_checkpoint")
-    finally:
-        for key in added:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -12,7 +12,7 @@ from hamsieve.operators.classifier import score_with_each
 from hamsieve.operators.evaluation import cell_counts, with_metrics, zero_filled
 from hamsieve.operators.features import Featurizer
 from hamsieve.operators.labels import label_code
-from hamsieve.runtime import local_table
+from hamsieve.runtime import local_table, names_table
 from hamsieve.sources.models import ModelSource
 from hamsieve.streaming.micro_batches import Pace, run_batches, stream_table
 from hamsieve.streaming.sinks import LatestTable, MergedTable
@@ -34,7 +34,7 @@ def track_metrics(
     The counts are the stream's state. Damaged vectors and unknown labels count as ``n_skipped``.
     """
     classifiers = [model.load(spark) for model in models]
-    names = local_table(spark, [[classifier.name] for classifier in classifiers], "model_name string")
+    names = names_table(spark, "model_name", (classifier.name for classifier in classifiers))
     metrics = LatestTable(spark, output_location, _METRICS)
 
     def process(counts: DataFrame, batch_id: int) -> None:

@@ -81,7 +81,8 @@ def _vectors() -> list[tuple]:
     groups = random.normal(size=(4, 768))
     sound = [np.round((groups[i % 4] + random.normal(size=768) / 2) * 32) / 1024 for i in range(30)]
     damaged = [[bad, *sound[0][1:]] for bad in (None, math.nan, math.inf, -math.inf)]
-    vectors = [None, [], sound[0][:384], [*sound[0], 0.0], np.zeros(768), *damaged, *sound, 2 * sound[1], *[sound[2]] * 20]
+    misshapen = [None, [], sound[0][:384], [*sound[0], 0.0]]
+    vectors = [*misshapen, np.zeros(768), *damaged, *sound, 2 * sound[1], *[sound[2]] * 20]
     ids = random.permutation(len(vectors)) * 2**33 - 2**35
     return [(int(i), label, None if v is None else list(v)) for i, label, v in zip(ids, cycle(LABELS), vectors)]
 

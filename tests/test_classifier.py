@@ -27,7 +27,7 @@ UNITS = [("m", 0, 0, -1.0, [1.0, 2.0, 3.0]), ("m", 1, 0, 0.5, [-1.0]), ("m", 1,
 def test_scores_of_a_network_worked_out_by_hand(spark):
     classifier = Classifier.from_table(local_table(spark, UNITS[::-1], WEIGHTS_SCHEMA), "m", WIDTHS)
     vectors = [[1.0, 1.0, 1.0], [0.0, 0.0, 0.0], None, [1.0], [1.0, None, 1.0], [1.0, math.inf, 1.0]]
-    scored = classifier.score(local_table(spark, [[vector] for vector in vectors], "embedding array<float>").coalesce(1))
+    scored = classifier.score(local_table(spark, zip(vectors), "embedding array<float>").coalesce(1))
     assert scored.drop("embedding").collect() == [([-4.5, 5.5], 1), ([0.5, 0.5], 0), *[(None, None)] * 4]
 
 

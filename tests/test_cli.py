@@ -14,7 +14,8 @@ def run(spark, small_dir, tmp_path, capsys):
         places = {"data": small_dir, "tmp": tmp_path}
         released = "--model {data}/model_weights.parquet --checkpoint rev2"
         encoder = "--token-vectors {data}/encoder_tokens.parquet --dictionaries {data}"
-        main([word.format(**places) for word in command.replace("RELEASED", released).replace("ENCODER", encoder).split()])
+        words = command.replace("RELEASED", released).replace("ENCODER", encoder).split()
+        main([word.format(**places) for word in words])
         return capsys.readouterr().out
 
     return run_command

@@ -20,8 +20,9 @@ def labelled(spark, labels):
     return local_table(spark, [(i * 2**33 - 7, label) for i, label in enumerate(labels)], "id bigint, label string")
 
 
-def test_labels_are_numbered_by_first_appearance(spark):
-    rows = factorize(labelled(spark, ["spam", "ham", None, "spam", "", "Ham"]).repartition(3), order="id")
+@pytest.mark.parametrize("limit", [100, 2], ids=["broadcast", "joined"])
+def test_labels_are_numbered_by_first_appearance(spark, limit):
+    rows = factorize(labelled(spark, ["spam", "ham", None, "spam", "", "Ham"]).repartition(3), "label", "id", limit)
     assert [row.label_id for row in rows.sort("id").collect()] == [0, 1, -1, 0, 2, 3]
 
 
@@ -32,7 +33,8 @@ def test_sorted_positions_have_no_gaps_even_for_uneven_keys(spark):
 
 
 @pytest.mark.parametrize(
-    "n_rows, share, n_test", [(0, 0.2, 0), (1, 0.2, 1), (11, 0.2, 3), (15, 0.2, 3), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)]
+    "n_rows, share, n_test",
+    [(0, 0.2, 0), (1, 0.2, 1), (11, 0.2, 3), (15, 0.2, 3), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)],
 )
 def test_split_sizes_are_exact(spark, n_rows, share, n_test):
     sides = [row.split for row in hold_out(spark.range(n_rows), ["id"], share).collect()]
@@ -69,7 +71,8 @@ def test_copies_of_one_row_are_spread_over_the_tasks(spark):
 
 
 def test_batches_are_full_but_for_the_last_and_change_every_epoch(spark):
-    batches = epoch_batches(spark.range(2022), ["id"], epochs=3).toPandas().pivot(index="id", columns="epoch").to_numpy()
+    dealt = epoch_batches(spark.range(2022), ["id"], epochs=3).toPandas()
+    batches = dealt.pivot(index="id", columns="epoch").to_numpy()
     for epoch in batches.T:
         assert np.bincount(epoch).tolist() == [32] * 63 + [6]
     assert (batches[:, 1:] == batches[:, :-1]).mean() < 0.03

@@ -18,7 +18,8 @@ from hamsieve.queries.text import text_tokenize_treebank
 from hamsieve.runtime import local_table
 from tests.sample_tables import TEXTS
 
-ALPHABET = "abZé ΣİßΑ \t\n\r\x0b\x1c\x1f\x85\xa0\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}1٣²'._\\£🎉\N{COMBINING ACUTE ACCENT}"
+SPACES = " \t\n\r\x0b\x1c\x1f\x85\xa0\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}"
+ALPHABET = f"abZé ΣİßΑ{SPACES}1٣²'._\\£🎉\N{COMBINING ACUTE ACCENT}"
 
 IN_PYTHON = {
     text.lower: str.lower,
@@ -121,7 +122,8 @@ def test_lemma_rules(spark, limit):
 
 def test_empty_dictionaries_change_no_token(spark):
     nothing = local_table(spark, [], "word string, word_form string, lemma string")
-    cleaner = Cleaner(["remove_stopwords", "lemmatize"], StopList(nothing), Lemmatizer(nothing.select("lemma"), nothing))
+    lemmatizer = Lemmatizer(nothing.select("lemma"), nothing)
+    cleaner = Cleaner(["remove_stopwords", "lemmatize"], StopList(nothing), lemmatizer)
     assert cleaned(spark, cleaner, ["the cats!"]) == ["the cats !"]
 
 

@@ -39,8 +39,8 @@ def test_gradient_matches_finite_differences():
 
     def loss_and_gradient(at):
         gradient = np.empty_like(at)
-        loss = network.backpropagate(network.layers_of(at, widths), inputs, classes, network.layers_of(gradient, widths))
-        return loss, gradient
+        layers, gradient_layers = network.layers_of(at, widths), network.layers_of(gradient, widths)
+        return network.backpropagate(layers, inputs, classes, gradient_layers), gradient
 
     slopes = [
         (loss_and_gradient(parameters + nudge)[0] - loss_and_gradient(parameters - nudge)[0]) / 2e-6
@@ -61,9 +61,12 @@ def test_a_pass_over_blocks_sees_each_row_once_through_any_tree(spark):
     rows = spark.range(3000).withColumn("vector", F.array(F.col("id") % 2, F.lit(1)))
     blocks = VectorBlocks.pack(rows, ["id"], "vector", 2, ["id"])
     assert blocks.n_blocks == 8
+
+    def totals(block, _):
+        return block.columns["id"].sum(), *block.vectors.sum(axis=0)
+
     for fan_in in (2, 32):
-        totals = blocks.aggregate(lambda block, _: (block.columns["id"].sum(), *block.vectors.sum(0)), add, fan_in=fan_in)
-        assert totals == (sum(range(3000)), 1500, 3000)
+        assert blocks.aggregate(totals, add, fan_in=fan_in) == (sum(range(3000)), 1500, 3000)
 
 
 @pytest.mark.parametrize("n_rows", [250, 4000], ids=["one block", "eight blocks"])
@@ -79,7 +82,8 @@ def test_a_curved_boundary_is_learnt(spark, n_rows):
 
 def test_training_does_not_depend_on_row_order(spark):
     examples, settings = ring_and_core(spark, 1000), replace(SETTINGS, epochs=2)
-    first, second = (train(rows, ["id"], "m", settings)[0] for rows in (examples, examples.sort(F.desc("id")).coalesce(1)))
+    rearranged = examples.sort(F.desc("id")).coalesce(1)
+    first, second = (train(rows, ["id"], "m", settings)[0] for rows in (examples, rearranged))
     assert np.array_equal(first.parameters, second.parameters)
 
 
@@ -156,7 +160,8 @@ def test_one_model_serves_both_cleaned_corpora(spark, large_dir):
 
 
 def test_a_new_model_mostly_agrees_with_the_released_one(spark, large_dir):
-    both = queries.train_then_score(spark, large_dir).join(scoring.score_batch(spark, large_dir), ["file_id", "line_no"])
+    released = scoring.score_batch(spark, large_dir)
+    both = queries.train_then_score(spark, large_dir).join(released, ["file_id", "line_no"])
     assert both.where("line = concat(verdict, ', ', text)").count() >= 0.88 * both.count()
 
 
@@ -167,8 +172,9 @@ def test_proposed_labels_are_learnt(spark, large_dir):
 
 def test_nothing_to_train_on_gives_null_metrics_and_no_model(spark, empty_dir, tmp_path):
     assert queries.train_evaluate(spark, empty_dir).collect() == [(0,) * 8 + (None,) * 4]
-    assert [row[1:] for row in queries.train_evaluate_cleaned(spark, empty_dir).collect()] == [(0,) * 6 + (None,) * 4] * 2
+    assert queries.train_evaluate_cleaned(spark, empty_dir).drop("corpus").collect() == [(0,) * 6 + (None,) * 4] * 2
     assert queries.mlp_fine_tune(spark, empty_dir).collect() == []
-    assert jobs.train_on_vectors(Dataset(spark, empty_dir).table("sentence_vectors"), jobs.TrainingRun(str(tmp_path))) == []
+    no_vectors = Dataset(spark, empty_dir).table("sentence_vectors")
+    assert jobs.train_on_vectors(no_vectors, jobs.TrainingRun(str(tmp_path))) == []
     with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
