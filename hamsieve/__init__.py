@@ -15,4 +15,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Task functions travel with the job, so executors need NumPy and PyArrow but not this package.
+# Broadcast values are pickled differently and must therefore be plain tuples and arrays.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

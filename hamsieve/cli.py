@@ -116,7 +116,7 @@ def _pace(options: Namespace) -> Pace:
 
 
 def _check_csv(spark: SparkSession, options: Namespace) -> DataFrame:
-    report = csv_files.ingest_report(csv_files.parse_records(csv_files.read_csv_files(spark, options.input)))
+    report = csv_files.ingest_report(csv_files.read_exports(spark, options.input))
     return report.drop("file_id").groupBy("status").sum()
 
 

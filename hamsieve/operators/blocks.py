@@ -11,14 +11,14 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsieve.defaults import SEED
@@ -57,6 +57,15 @@ def _block_count(n_rows: int, width: int) -> int:
     return max(1, min(by_size, math.ceil(n_rows / _MIN_BLOCK_ROWS)))
 
 
+def _schema(columns: Iterable[str]) -> str:
+    return ", ".join(["block int", "vectors binary", *(f"{name} array<bigint>" for name in columns)])
+
+
+def _packed(block: Block) -> pa.RecordBatch:
+    arrays = {name: [values.astype(np.int64)] for name, values in block.columns.items()}
+    return pa.record_batch({"block": np.int32([block.number]), "vectors": [block.vectors.tobytes()], **arrays})
+
+
 def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Block]:
     for batch in batches:
         for row in range(batch.num_rows):
@@ -79,12 +88,17 @@ def _unpickle(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
 
 @dataclass(frozen=True)
 class VectorBlocks:
-    """A DataFrame with one row per block: ``block``, the packed ``vectors``, and an array per column."""
+    """A DataFrame with one row per block: ``block``, the packed ``vectors``, and an array per column.
+
+    ``digest`` is a fingerprint of the rows that were packed.
+    """
 
     frame: DataFrame
     width: int
+    n_rows: int
     n_blocks: int
     n_tasks: int
+    digest: int | None
 
     @classmethod
     def pack(
@@ -108,31 +122,18 @@ class VectorBlocks:
         def pack_block(members: pa.Table) -> pa.Table:
             members = members.sort_by([(key, "ascending") for key in keys])
             matrix = members["vectors"].combine_chunks().flatten().to_numpy().reshape(len(members), width)
-            arrays = {name: [members[name].to_numpy().astype(np.int64)] for name in columns}
-            return pa.table({"block": members["block"][:1], "vectors": [matrix.tobytes()], **arrays})
+            arrays = {name: members[name].to_numpy() for name in columns}
+            return pa.table(_packed(Block(members["block"][0].as_py(), matrix, arrays)))
 
         dealt = rows.select(
             F.pmod(lottery("block", seed, *keys), F.lit(n_blocks)).cast("int").alias("block"),
             F.col(vectors).cast("array<float>").alias("vectors"),
             *dict.fromkeys([*keys, *columns]),
         )
-        schema = ", ".join(["block int", "vectors binary", *(f"{name} array<bigint>" for name in columns)])
-        packed = dealt.repartitionById(n_tasks, "block").groupBy("block").applyInArrow(pack_block, schema)
-        return cls(cut_lineage(packed), width, n_blocks, n_tasks)
-
-    @cached_property
-    def _totals(self) -> Row:
-        content = self.frame.columns
-        return self.frame.agg(F.sum(F.size(content[-1])), F.bit_xor(F.xxhash64(*content))).first()
-
-    @property
-    def n_rows(self) -> int:
-        return self._totals[0] or 0
-
-    @property
-    def digest(self) -> int | None:
-        """A fingerprint of the packed content."""
-        return self._totals[1]
+        by_block = dealt.repartitionById(n_tasks, "block").groupBy("block")
+        frame = cut_lineage(by_block.applyInArrow(pack_block, _schema(columns)))
+        n_rows, digest = frame.agg(F.sum(F.size(columns[0])), F.bit_xor(F.xxhash64(*frame.columns))).first()
+        return cls(frame, width, n_rows or 0, n_blocks, n_tasks, digest)
 
     def to_rows(self, convert: Callable[[Block, Any], pa.RecordBatch], schema: str, model: Any) -> DataFrame:
         """The rows that ``convert(block, model)`` gives for each block. ``model`` is broadcast."""
@@ -143,6 +144,15 @@ class VectorBlocks:
 
         return self.frame.mapInArrow(convert_blocks, schema)
 
+    def with_column(self, name: str, compute: Callable[[Block, Any], np.ndarray], model: Any) -> VectorBlocks:
+        """The blocks stored anew with one more integer column, ``compute(block, model)``."""
+
+        def extend(block: Block, shared: Any) -> pa.RecordBatch:
+            return _packed(block._replace(columns={**block.columns, name: compute(block, shared)}))
+
+        extended = self.to_rows(extend, _schema([*self.frame.columns[2:], name]), model)
+        return replace(self, frame=cut_lineage(extended))
+
     def aggregate(
         self,
         summarize: Callable[[Block, Any], Summary],

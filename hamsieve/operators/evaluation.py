@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsieve.defaults import BATCH_SIZE, LOSS_SCALE
@@ -19,12 +19,14 @@ from hamsieve.runtime import cut_lineage
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 
-def cell_counts() -> list[Column]:
+def cell_counts(weight: Column | int = 1) -> list[Column]:
     """Aggregates ``tn``, ``fp``, ``fn`` and ``tp``. A row that lacks either class counts in none."""
-    return [
-        F.count_if((F.col("label_id") == actual) & (F.col("prediction") == predicted)).alias(cell)
-        for cell, (actual, predicted) in CELLS.items()
-    ]
+
+    def total(actual: int, predicted: int) -> Column:
+        in_cell = (F.col("label_id") == actual) & (F.col("prediction") == predicted)
+        return F.coalesce(F.sum(F.when(in_cell, weight)), F.lit(0))
+
+    return [total(*classes).alias(cell) for cell, classes in CELLS.items()]
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:
@@ -83,30 +85,21 @@ def misclassified(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
 def threshold_sweep(scored: DataFrame) -> DataFrame:
     """Counts and metrics when spam means a probability above ``threshold_pct``, for 1 to 99.
 
-    Each message is counted once, under the highest threshold that it passes. Running totals over that
-    histogram of at most 102 rows give all 99 confusion matrices.
+    Each message is counted once, under the highest threshold that it passes. Only that small histogram
+    is then compared with every threshold.
     """
     probability = spam_probability(F.col("logits"))
     nearest = F.rint(100 * probability).cast("int")
     highest_passed = F.when(probability > nearest / 100, nearest).otherwise(nearest - 1)
-    thresholds = scored.sparkSession.range(1, 100, 1, 1).select(F.col("id").cast("int").alias("threshold_pct"))
-    histogram = (
-        scored.select(highest_passed.alias("threshold_pct"), "label_id")
-        .unionByName(thresholds, allowMissingColumns=True)
+    histogram = scored.groupBy("label_id", highest_passed.alias("passed")).count()
+    thresholds = F.explode(F.sequence(F.lit(1), F.lit(99))).alias("threshold_pct")
+    counts = (
+        histogram.select("*", thresholds)
+        .withColumn("prediction", (F.col("passed") >= F.col("threshold_pct")).cast("int"))
         .groupBy("threshold_pct")
-        .agg(F.count_if(F.col("label_id") == 0).alias("ham"), F.count_if(F.col("label_id") == 1).alias("spam"))
-    )
-    rising = Window.orderBy("threshold_pct")
-    spared = rising.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = rising.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    counts = histogram.select(
-        "threshold_pct",
-        F.sum("ham").over(spared).alias("tn"),
-        F.sum("ham").over(flagged).alias("fp"),
-        F.sum("spam").over(spared).alias("fn"),
-        F.sum("spam").over(flagged).alias("tp"),
+        .agg(*cell_counts(weight=F.col("count")))
     )
-    return with_metrics(counts.where(F.col("threshold_pct").between(1, 99)).fillna(0))
+    return with_metrics(zero_filled(counts, scored.sparkSession.range(1, numPartitions=1).select(thresholds)))
 
 
 def pass_loss(scored: DataFrame, key: str, models: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:

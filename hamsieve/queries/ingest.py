@@ -17,7 +17,7 @@ from hamsieve.sources.text_files import lines_of
 
 def csv_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the well-formed records of all CSV exports, and quarantine bad files and records."""
-    parsed = cut_lineage(csv_files.parse_records(Dataset(spark, data_dir).table("csv_files")))
+    parsed = cut_lineage(csv_files.read_exports(spark, Dataset(spark, data_dir).path("csv_files")))
     tables = {"messages": csv_files.accepted_records(parsed), "quarantine": csv_files.faulty_input(parsed)}
     return storage.publish_tables(work_dir(spark, "messages"), tables)["messages"]
 
@@ -56,7 +56,7 @@ SELECT file_id, record_no, layout, label, text FROM parsed WHERE NOT malformed""
 
 def csv_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CSV export, its layout, its faults and its class counts."""
-    return csv_files.ingest_report(csv_files.parse_records(Dataset(spark, data_dir).table("csv_files")))
+    return csv_files.ingest_report(csv_files.read_exports(spark, Dataset(spark, data_dir).path("csv_files")))
 
 
 CSV_FILE_REPORT_SQL = f"""WITH {_PARSED_CSV}, outcomes AS (

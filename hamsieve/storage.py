@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,7 +127,7 @@ def current_version(spark: SparkSession, location: str) -> str:
     return f"{location}/version={number}"
 
 
-def new_version(spark: SparkSession, location: str):
+def new_version(spark: SparkSession, location: str) -> AbstractContextManager[str]:
     """Stage the version that will replace the current output at ``location``."""
     return staged(spark, next_version(spark, location))
 

@@ -59,6 +59,12 @@ def _sum_hours(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in ("n_messages", "n_spam")))
 
 
+def hourly_spam_rates(spark: SparkSession, location: str) -> DataFrame:
+    """What ``track_hourly_spam_rate`` has stored at ``location`` so far."""
+    hours = MergedTable(spark, location, _HOURS, _sum_hours).read()
+    return hours.withColumn("spam_share", F.col("n_spam") / F.col("n_messages"))
+
+
 def track_hourly_spam_rate(
     spark: SparkSession,
     feed_location: str,
@@ -89,4 +95,4 @@ def track_hourly_spam_rate(
         hours.add(scored.withColumns({"n_messages": F.lit(1), "n_spam": F.col("prediction")}), batch_id)
 
     run_batches(new_messages, process, output_location, pace, state_on_disk=True)
-    return hours.read().withColumn("spam_share", F.col("n_spam") / F.col("n_messages"))
+    return hourly_spam_rates(spark, output_location)

@@ -9,8 +9,9 @@ from hamsieve.functions.scores import FEED_WORDING, verdict, verdict_line
 from hamsieve.operators.features import Featurizer
 from hamsieve.runtime import spread
 from hamsieve.sources.models import ModelSource
+from hamsieve.sources.raw_files import file_identity
 from hamsieve.sources.tables import is_table
-from hamsieve.sources.text_files import deal_lines, identify, lines_of
+from hamsieve.sources.text_files import deal_lines, lines_of
 from hamsieve.streaming.micro_batches import Pace, run_batches, stream_table
 from hamsieve.streaming.sinks import AppendTable, MergedTable
 
@@ -47,6 +48,11 @@ def _latest_per_message(verdicts: DataFrame) -> DataFrame:
     return merged.select("msg_id", "latest.*", "deliveries")
 
 
+def current_verdicts(spark: SparkSession, location: str) -> MergedTable:
+    """The table that ``upsert_verdicts`` keeps at ``location``. Any process may ``read`` it."""
+    return MergedTable(spark, location, _LATEST, _latest_per_message)
+
+
 def upsert_verdicts(
     spark: SparkSession,
     feed_location: str,
@@ -60,7 +66,7 @@ def upsert_verdicts(
     The latest ``received_at`` wins, then the greatest text, so the order of reading doesn't matter.
     """
     classifier = model.load(spark, featurizer)
-    current = MergedTable(spark, output_location, _LATEST, _latest_per_message)
+    current = current_verdicts(spark, output_location)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         scored = classifier.score(featurizer.transform(spread(batch)))
@@ -75,7 +81,7 @@ def _arriving_files(spark: SparkSession, location: str, pace: Pace) -> DataFrame
     if is_table(location):
         return stream_table(spark, location, "text_files", pace)
     files = pace.limit(spark.readStream).text(location, wholetext=True)
-    return files.select(*identify(F.col("_metadata.file_path")), F.col("value").alias("file_text"))
+    return files.select(*file_identity(), F.col("value").alias("file_text"))
 
 
 def score_arriving_files(

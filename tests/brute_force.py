@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ class Vectors(NamedTuple):
         return Vectors(*(column[mask] for column in self))
 
 
+@cache
 def complete_vectors(data_dir: str) -> Vectors:
     rows = pq.read_table(f"{data_dir}/sentence_vectors.parquet").sort_by("example_id").to_pylist()
     rows = [
@@ -78,19 +80,20 @@ def fine_tuning_losses(layers: list[np.ndarray], inputs: np.ndarray, classes: np
 
 
 def cosine_distances(queries: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    lengths = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(matrix, axis=1))
+    lengths = np.outer(np.sqrt(np.vecdot(queries, queries)), np.sqrt(np.vecdot(matrix, matrix)))
     return np.maximum(np.round(1 - queries @ matrix.T / lengths, 6), 0)
 
 
 def nearest_others(matrix: np.ndarray, k: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the positions and distances of its ``k - 1`` nearest other rows."""
     positions, distances = [], []
-    for start in range(0, len(matrix), 1000):
-        chunk = cosine_distances(matrix[start : start + 1000], matrix)
-        np.fill_diagonal(chunk[:, start:], -1)
-        positions.append(np.argsort(chunk, axis=1, kind="stable")[:, 1:k].copy())
-        distances.append(np.take_along_axis(chunk, positions[-1], axis=1))
-    return np.vstack(positions), np.vstack(distances)
+    for start in range(0, len(matrix), 200):
+        for own, row in enumerate(cosine_distances(matrix[start : start + 200], matrix), start):
+            row[own] = -1
+            close = np.flatnonzero(row <= np.sort(row)[:k].max())
+            positions.append(close[np.argsort(row[close], kind="stable")][1:k])
+            distances.append(row[positions[-1]])
+    return np.array(positions), np.array(distances)
 
 
 def neighbour_rows(ids: np.ndarray, matrix: np.ndarray, k: int = 10) -> list[tuple]:
