@@ -30,6 +30,7 @@ FUSED_WORDS = (
 )
 
 _WORD = r"[\p{L}\p{N}]"
+_QUOTE = """(?:"|'')"""
 _CLOSER = r"""[)\]}>"'»”’]"""
 _ABBREVIATED = rf"(?<![\p{{L}}\p{{N}}'’])(?i:{'|'.join(ABBREVIATIONS)}|[a-z])"
 _TERMINATOR = rf"(?:[!?]|(?<!\.|{_ABBREVIATED})\.){_CLOSER}{{0,3}}"
@@ -41,8 +42,8 @@ _FUSED_HEAD = "|".join(f"{head}(?={tail}(?!{_WORD}))" for head, tail in FUSED_WO
 
 # Rewrites that put a space at every token boundary of a sentence, in the order in which they apply.
 _SPACING = (
-    (r'"(?<![^ (\[{<]")', " `` "),
-    (r'"', " '' "),
+    (rf"{_QUOTE}(?<![^ (\[{{<]{_QUOTE})", " `` "),
+    (_QUOTE, " '' "),
     (f"{_STANDS_ALONE}|{_FINAL_STOP}", " $0 "),
     (r"(?i)(?<=[^' ])(?:n't|'(?:s|m|d|ll|re|ve)?)(?![^ ])", " $0"),
     (f"(?i)(?<!{_WORD})(?:{_FUSED_HEAD})", "$0 "),

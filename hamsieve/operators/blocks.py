@@ -28,7 +28,7 @@ from hamsieve.runtime import cut_lineage
 Summary = TypeVar("Summary")
 
 # A large table is cut into blocks of about this size. A small one is cut into a few blocks, as long as
-# each keeps enough rows to be worth a task. The cluster's size plays no part, so results don't vary.
+# each keeps enough rows to be worth a task. The blocks are the same on a cluster of any size.
 _BLOCK_BYTES = 12 * 2**20
 _FEW_BLOCKS = 8
 _MIN_BLOCK_ROWS = 256

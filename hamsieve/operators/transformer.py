@@ -16,6 +16,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsieve import storage
 from hamsieve.arrays import not_null, slices, to_vectors, unit_rows
 from hamsieve.defaults import MAX_TOKENS, VECTOR_WIDTH
 
@@ -40,7 +41,7 @@ def _open_model(folder: str, max_tokens: int):
     return tokenizer, onnxruntime.InferenceSession(os.path.join(folder, MODEL_FILE), options)
 
 
-def _pooled(tokenizer, model, texts: list[str]) -> np.ndarray:
+def pooled_states(tokenizer, model, texts: list[str]) -> np.ndarray:
     """The mean of each text's token states, without the padding, scaled to length 1."""
     encodings = tokenizer.encode_batch_fast(texts)
     mask = np.array([encoding.attention_mask for encoding in encodings], np.int64)
@@ -60,8 +61,8 @@ class TransformerEncoder:
     """Mean-pooled token states of a transformer, as in Sentence-BERT (Reimers and Gurevych, 2019).
 
     ``model_dir`` is a folder on shared storage with ``tokenizer.json`` and ``model.onnx``. The model
-    takes ``input_ids`` and ``attention_mask``, and its first output has one state per token. Each
-    executor fetches the folder once.
+    takes ``input_ids`` and ``attention_mask``, and its first output has one state per token. Executors
+    read a mounted folder in place, and fetch any other once.
     """
 
     def __init__(
@@ -71,7 +72,9 @@ class TransformerEncoder:
         self.max_tokens = max_tokens
         self._spark = spark
         self._model_dir = model_dir.rstrip("/")
-        spark.sparkContext.addFile(self._model_dir, recursive=True)
+        self._mounted_dir = storage.mounted_path(spark, self._model_dir)
+        if self._mounted_dir is None:
+            spark.sparkContext.addFile(self._model_dir, recursive=True)
 
     @cached_property
     def settings(self) -> dict[str, Any]:
@@ -81,11 +84,12 @@ class TransformerEncoder:
         return {"kind": "transformer", "width": self.width, "max_tokens": self.max_tokens, "sha256": digests}
 
     def embed(self, rows: DataFrame, text: str = "text", output: str = "embedding") -> DataFrame:
-        folder_name, width, max_tokens = self._model_dir.rpartition("/")[2], self.width, self.max_tokens
+        mounted_dir, folder_name = self._mounted_dir, self._model_dir.rpartition("/")[2]
+        width, max_tokens = self.width, self.max_tokens
 
         @F.arrow_udf("array<float>")
         def run_transformer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, model = _open_model(SparkFiles.get(folder_name), max_tokens)
+            tokenizer, model = _open_model(mounted_dir or SparkFiles.get(folder_name), max_tokens)
             for batch in batches:
                 # A repeated text is encoded once, and texts of similar length share a call.
                 coded = batch.drop_null().dictionary_encode()
@@ -93,7 +97,7 @@ class TransformerEncoder:
                 by_length = np.argsort([len(entry) for entry in texts])
                 vectors = np.empty((len(texts), width), np.float32)
                 for step in slices(len(texts), _TEXTS_PER_CALL):
-                    vectors[by_length[step]] = _pooled(tokenizer, model, [texts[i] for i in by_length[step]])
+                    vectors[by_length[step]] = pooled_states(tokenizer, model, [texts[i] for i in by_length[step]])
                 yield to_vectors(vectors[coded.indices.to_numpy()], not_null(batch))
 
         return rows.withColumn(output, run_transformer(text))

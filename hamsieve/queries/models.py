@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsieve.operators.classifier import WEIGHTS_SCHEMA, validate_checkpoints
@@ -37,13 +38,15 @@ VALID_CHECKPOINT_NAMES_SQL = f"SELECT model_name FROM ({CHECKPOINT_FAULTS_SQL})
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each valid checkpoint as a model of its own, and return the weights as loaded from there."""
+    """Save each valid checkpoint as a model of its own, check that it loads, and return the saved weights."""
     features = {"encoder": TokenEncoder.method()}
     restored = [local_table(spark, [], WEIGHTS_SCHEMA)]
     for classifier in models.valid_checkpoints(Dataset(spark, data_dir).table("model_weights")):
         location = work_dir(spark, "model")
         models.save_model(spark, classifier, location, features)
-        restored.append(models.load_model(spark, location, features).to_table(spark))
+        if not np.array_equal(models.load_model(spark, location, features).parameters, classifier.parameters):
+            raise OSError(f"checkpoint {classifier.name!r} came back changed from {location}")
+        restored.append(models.saved_weights(spark, location))
     return reduce(DataFrame.unionByName, restored)
 
 

@@ -33,8 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _is_local(master: str) -> bool:
+    return master.startswith("local")
+
+
 def _local_scratch(master: str) -> str:
-    if not master.startswith("local"):
+    if not _is_local(master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")
     folder = tempfile.mkdtemp(prefix="hamsieve-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -55,10 +59,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle in front of work that costs far more than its input's size suggests.
 
-    Adaptive execution sizes partitions by bytes and would run such a stage on too few cores.
+    Adaptive execution sizes partitions by bytes and would run such a stage on too few cores. Spark's
+    default of 200 partitions is ignored on a single machine.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if _is_local(context.master) else spark.conf.get(setting)
+    return max(int(partitions), context.defaultParallelism)
 
 
 @contextmanager

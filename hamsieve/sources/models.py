@@ -54,6 +54,11 @@ def delivered_vectors(width: int) -> dict[str, Any]:
     return {"encoder": {"width": width}}
 
 
+def saved_weights(spark: SparkSession, location: str) -> DataFrame:
+    """The weights table of the current version at ``location``."""
+    return read_table(spark, f"{storage.current_version(spark, location)}/weights", "model_weights")
+
+
 def _differences(saved: Any, given: Any, setting: str) -> Iterator[str]:
     if isinstance(saved, dict) and isinstance(given, dict):
         for key, value in saved.items():

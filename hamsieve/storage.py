@@ -37,6 +37,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute path if it lies on a mounted file system, or ``None`` for HDFS or an object store."""
+    file_system, resolved = _resolve(spark, path)
+    uri = file_system.makeQualified(resolved).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def list_values(spark: SparkSession, folder: str, key: str) -> list[str]:
     """The values of the entries of ``folder`` that are named ``<key>=<value>``."""
     file_system, resolved = _resolve(spark, folder)

@@ -65,6 +65,7 @@ def test_long_padding_is_handled_in_linear_time(spark):
     [
         ("They'll say I can't, don't they?", "They 'll say I ca n't , do n't they ?"),
         ('He said "no (never)." Fine.', "He said `` no ( never ) . '' Fine ."),
+        ("''so'' it's ``quoted''", "`` so '' it 's `` quoted ''"),
         ("It costs $3.88, or £1,715.50 by 9:30.", "It costs $ 3.88 , or £1,715.50 by 9:30 ."),
         ("Dr. J. Smith's e-mail, e.g. this one...", "Dr. J. Smith 's e-mail , e.g. this one ..."),
         ("The cats' toys -- you cannot, I'm gonna", "The cats ' toys -- you can not , I 'm gon na"),
