@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hamsieve import defaults
 from hamsieve.operators import kmeans
-from hamsieve.operators.classifier import validate_checkpoints
+from hamsieve.operators.classifier import InvalidCheckpoint, validate_checkpoints
 from hamsieve.operators.cleaning import PRESETS, TOKENIZERS, Cleaner
 from hamsieve.operators.dictionaries import Lemmatizer, StopList
 from hamsieve.operators.encoders import HashingEncoder, TokenEncoder
@@ -24,7 +25,7 @@ from hamsieve.plans import labelling, scoring, training
 from hamsieve.session import build_session
 from hamsieve.sources import csv_files
 from hamsieve.sources.clusters import save_clusters
-from hamsieve.sources.models import ModelSource
+from hamsieve.sources.models import FeatureMismatch, ModelSource
 from hamsieve.sources.tables import read_table
 from hamsieve.streaming import labelling as stream_labelling
 from hamsieve.streaming import monitoring
@@ -34,6 +35,10 @@ from hamsieve.streaming.micro_batches import Pace
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
+def _setting(parser: ArgumentParser, flag: str, default: Any, meaning: str, **details: Any) -> None:
+    parser.add_argument(flag, type=type(default), default=default, help=f"{meaning} (default: %(default)s)", **details)
+
+
 def _input_option(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="input files, or a Parquet table ending in .parquet")
 
@@ -48,7 +53,7 @@ def _model_options(parser: ArgumentParser) -> None:
 
 
 def _layout_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--layout", choices=LAYOUTS, default="mail", help="columns label/text, or v1/v2 for sms")
+    _setting(parser, "--layout", "mail", "columns label and text, or v1 and v2 for sms", choices=LAYOUTS)
 
 
 def _feature_options(parser: ArgumentParser) -> None:
@@ -56,27 +61,27 @@ def _feature_options(parser: ArgumentParser) -> None:
     encoder.add_argument("--token-vectors", help="encode with this Parquet table of token, token_vector")
     encoder.add_argument("--transformer", help="encode with the model.onnx and tokenizer.json in this folder")
     encoder.add_argument("--hashing", action="store_true", help="encode by feature hashing, without a model")
-    parser.add_argument("--cleaning", choices=PRESETS, default="none", help="cleaning applied before encoding")
-    parser.add_argument("--tokenizer", choices=TOKENIZERS, default="simple", help="tokenizer used in cleaning")
+    _setting(parser, "--cleaning", "none", "cleaning applied before encoding", choices=PRESETS)
+    _setting(parser, "--tokenizer", "simple", "tokenizer used in cleaning", choices=TOKENIZERS)
     parser.add_argument("--dictionaries", help="folder with the stop_words, noun_lexicon and noun_exceptions tables")
 
 
 def _training_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--name", default="spam", help="name of the new model")
-    parser.add_argument("--epochs", type=int, default=defaults.EPOCHS)
-    parser.add_argument("--learning-rate", type=float, default=defaults.LEARNING_RATE)
-    parser.add_argument("--seed", type=int, default=defaults.SEED)
+    _setting(parser, "--name", training.TrainingRun.name, "name of the new model")
+    _setting(parser, "--epochs", defaults.EPOCHS, "passes over the examples")
+    _setting(parser, "--learning-rate", defaults.LEARNING_RATE, "step size of the optimizer")
+    _setting(parser, "--seed", defaults.SEED, "seed of all random choices")
 
 
 def _labelling_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--neighbours", type=int, default=defaults.NEIGHBOURS)
-    parser.add_argument("--clusters", type=int, default=defaults.CLUSTERS)
-    parser.add_argument("--restarts", type=int, default=defaults.RESTARTS)
-    parser.add_argument("--seed", type=int, default=defaults.SEED)
+    _setting(parser, "--neighbours", defaults.NEIGHBOURS, "neighbours that the layout keeps close")
+    _setting(parser, "--clusters", defaults.CLUSTERS, "number of clusters")
+    _setting(parser, "--restarts", defaults.RESTARTS, "k-means runs to choose the cheapest from")
+    _setting(parser, "--seed", defaults.SEED, "seed of all random choices")
 
 
 def _pace_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+    _setting(parser, "--files-per-batch", Pace.files_per_batch, "most new files in one micro-batch")
     parser.add_argument("--follow", metavar="INTERVAL", help="keep running and look for new files, e.g. '30 seconds'")
 
 
@@ -117,7 +122,8 @@ def _pace(options: Namespace) -> Pace:
 
 def _check_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     report = csv_files.ingest_report(csv_files.read_exports(spark, options.input))
-    return report.drop("file_id").groupBy("status").sum()
+    totals = (F.sum(name).alias(name) for name in report.columns if name.startswith("n_"))
+    return report.groupBy("status").agg(F.count("*").alias("n_files"), *totals)
 
 
 def _check_weights(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -191,9 +197,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, summary: str, command: Command, *groups: Callable, **presets: str) -> ArgumentParser:
-        entry = commands.add_parser(
-            name, help=summary, description=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
-        )
+        entry = commands.add_parser(name, help=summary, description=summary)
         for add_options in (_input_option, *groups):
             add_options(entry)
         entry.set_defaults(command=command, **presets)
@@ -243,6 +247,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"--cleaning {options.cleaning} needs --dictionaries")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hamsieve").setLevel(logging.INFO)
-    result = options.command(build_session(options.master), options)
+    try:
+        result = options.command(build_session(options.master), options)
+    except (FileNotFoundError, InvalidCheckpoint, FeatureMismatch) as refusal:
+        raise SystemExit(f"hamsieve: {refusal}") from refusal
     if result is not None:
         result.show()

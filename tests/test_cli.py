@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from hamsieve.cli import main
-from hamsieve.sources.models import FeatureMismatch
 
 
 @pytest.fixture
@@ -31,7 +30,7 @@ def test_train_on_raw_csv_then_score_a_raw_file(run, tmp_path):
     assert "output_" in run("score --input {tmp}/new.txt --model {tmp}/model --output {tmp}/out --hashing")
     written = "".join(part.read_text() for part in sorted(tmp_path.glob("out/*/file_id=*/part-*")))
     assert written == "spam, a free prize\nnot spam, see you at dinner\n"
-    with pytest.raises(FeatureMismatch):
+    with pytest.raises(SystemExit, match="encoder.kind was 'hashing'"):
         run("score --input {tmp}/new.txt --model {tmp}/model --output {tmp}/out ENCODER")
 
 
