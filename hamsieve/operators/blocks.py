@@ -18,7 +18,7 @@ from typing import Any, NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve.defaults import SEED
@@ -57,6 +57,11 @@ def _block_count(n_rows: int, width: int) -> int:
     return max(1, min(by_size, math.ceil(n_rows / _MIN_BLOCK_ROWS)))
 
 
+def _task_count(spark: SparkSession, n_blocks: int) -> int:
+    """One wave of tasks where that keeps them short, since each task sends back a summary."""
+    return min(n_blocks, max(spark.sparkContext.defaultParallelism, math.ceil(n_blocks / _MAX_BLOCKS_PER_TASK)))
+
+
 def _schema(columns: Iterable[str]) -> str:
     return ", ".join(["block int", "vectors binary", *(f"{name} array<bigint>" for name in columns)])
 
@@ -116,8 +121,6 @@ class VectorBlocks:
         ``max_rows``, an upper bound on their number, saves the scan that would count them.
         """
         n_blocks = _block_count(rows.count() if max_rows is None else max_rows, width)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(n_blocks, max(cores, math.ceil(n_blocks / _MAX_BLOCKS_PER_TASK)))
 
         def pack_block(members: pa.Table) -> pa.Table:
             members = members.sort_by([(key, "ascending") for key in keys])
@@ -130,10 +133,23 @@ class VectorBlocks:
             F.col(vectors).cast("array<float>").alias("vectors"),
             *dict.fromkeys([*keys, *columns]),
         )
-        by_block = dealt.repartitionById(n_tasks, "block").groupBy("block")
-        frame = cut_lineage(by_block.applyInArrow(pack_block, _schema(columns)))
-        n_rows, digest = frame.agg(F.sum(F.size(columns[0])), F.bit_xor(F.xxhash64(*frame.columns))).first()
-        return cls(frame, width, n_rows or 0, n_blocks, n_tasks, digest)
+        by_block = dealt.repartitionById(_task_count(rows.sparkSession, n_blocks), "block").groupBy("block")
+        return cls._stored(by_block.applyInArrow(pack_block, _schema(columns)), width, n_blocks)
+
+    @classmethod
+    def _stored(cls, packed: DataFrame, width: int, n_blocks: int) -> VectorBlocks:
+        frame = cut_lineage(packed)
+        n_rows, digest = frame.agg(F.sum(F.size(frame.columns[-1])), F.bit_xor(F.xxhash64(*frame.columns))).first()
+        return cls(frame, width, n_rows or 0, n_blocks, _task_count(frame.sparkSession, n_blocks), digest)
+
+    def sample(self, n_rows: int) -> VectorBlocks:
+        """Enough blocks for about ``n_rows`` random rows, stored apart so that passes over them are cheap."""
+        n_blocks = _FEW_BLOCKS * math.ceil(self.n_blocks * n_rows / self.n_rows / _FEW_BLOCKS)
+        if 2 * n_blocks > self.n_blocks:
+            return self
+        first = self.frame.where(F.col("block") < n_blocks)
+        dealt = first.repartitionById(_task_count(first.sparkSession, n_blocks), "block")
+        return self._stored(dealt, self.width, n_blocks)
 
     def to_rows(self, convert: Callable[[Block, Any], pa.RecordBatch], schema: str, model: Any) -> DataFrame:
         """The rows that ``convert(block, model)`` gives for each block. ``model`` is broadcast."""
