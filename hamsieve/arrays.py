@@ -17,6 +17,11 @@ def not_null(column: pa.Array) -> np.ndarray:
     return column.is_valid().to_numpy(zero_copy_only=False)
 
 
+def count_per_list(lists: pa.Array, marked: np.ndarray) -> np.ndarray:
+    """How many elements of each list are ``marked``, given a mask over the flattened lists."""
+    return np.bincount(np.repeat(np.arange(len(lists)), list_lengths(lists))[marked], minlength=len(lists))
+
+
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray, present: np.ndarray) -> pa.ListArray:
     """Cut ``values`` into lists of the given lengths, null where ``present`` is false."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())

@@ -7,17 +7,17 @@ with nothing to encode has a vector of zeros.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 from functools import cached_property
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsieve.arrays import list_lengths, not_null, slices, to_matrix, to_vectors, unit_rows
+from hamsieve.arrays import count_per_list, list_lengths, not_null, slices, to_lists, to_matrix, to_vectors, unit_rows
 from hamsieve.defaults import MAX_TOKENS, VECTOR_WIDTH
 from hamsieve.functions.text import TOKEN_PATTERN, lower, tokenize
 from hamsieve.operators.dictionaries import look_up_by_join
@@ -59,18 +59,25 @@ def _unit_sums(table: np.ndarray, indices: np.ndarray, lengths: np.ndarray) -> n
     return vectors
 
 
-def _token_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix, usable = to_matrix(vectors, width)
+def _as_arrays(entries: pa.Table, width: int) -> tuple[pa.Array, np.ndarray]:
+    """Rows ``token, value`` of a vocabulary as its tokens and the matrix of their vectors."""
+    matrix, usable = to_matrix(entries["value"].combine_chunks(), width)
     if not usable.all():
         raise ValueError(f"every token vector must have {width} finite components")
-    return matrix
+    return entries["token"].combine_chunks(), matrix
+
+
+def _embed_tokens(tokens: pa.Array, known_tokens: pa.Array, matrix: np.ndarray) -> pa.Array:
+    indices, present = pc.index_in(tokens.flatten(), known_tokens), not_null(tokens)
+    n_known = count_per_list(tokens, not_null(indices))
+    return to_vectors(_unit_sums(matrix, indices.drop_null().to_numpy(), n_known[present]), present)
 
 
 class TokenEncoder:
     """Sums pretrained token vectors over the first ``max_tokens`` tokens of the lower-cased text.
 
     ``vocabulary`` has a unique ``token`` and its ``token_vector``. Unknown tokens add nothing but count
-    toward the limit. The vocabulary is broadcast if it is small enough and joined otherwise.
+    toward the limit. The vocabulary is broadcast if it is small enough and partly joined otherwise.
     """
 
     def __init__(
@@ -95,41 +102,45 @@ class TokenEncoder:
         size, digest = self.vocabulary.agg(F.count("*"), F.bit_xor(F.xxhash64("token", "value"))).first()
         return {**self.method(self.width, self.max_tokens), "vocabulary_size": size, "vocabulary_digest": digest}
 
+    def _broadcast(self, entries: pa.Table) -> Broadcast:
+        return self.vocabulary.sparkSession.sparkContext.broadcast(_as_arrays(entries, self.width))
+
     @cached_property
-    def _sum_broadcast_vectors(self) -> Callable[[Column], Column] | None:
-        table = collect_if_small(self.vocabulary, self._max_broadcast_tokens)
-        if table is None:
-            return None
-        columns = (table["token"].combine_chunks(), _token_matrix(table["value"].combine_chunks(), self.width))
-        shared = self.vocabulary.sparkSession.sparkContext.broadcast(columns)
+    def _whole_vocabulary(self) -> Broadcast | None:
+        entries = collect_if_small(self.vocabulary, self._max_broadcast_tokens)
+        return None if entries is None else self._broadcast(entries)
+
+    def embed(self, rows: DataFrame, text: str = "text", output: str = "embedding") -> DataFrame:
+        tokens, shared = F.slice(tokenize(lower(text)), 1, self.max_tokens), self._whole_vocabulary
+        if shared is None:
+            return self._embed_partly_by_join(rows, tokens, output)
 
         @F.arrow_udf("array<float>")
-        def embed_tokens(tokens: pa.Array) -> pa.Array:
-            known_tokens, matrix = shared.value
-            indices = pc.index_in(tokens.flatten(), known_tokens)
-            owners = np.repeat(np.arange(len(tokens)), list_lengths(tokens))
-            n_known = np.bincount(owners[not_null(indices)], minlength=len(tokens))
-            present = not_null(tokens)
-            return to_vectors(_unit_sums(matrix, indices.drop_null().to_numpy(), n_known[present]), present)
+        def embed_tokens(batch: pa.Array) -> pa.Array:
+            return _embed_tokens(batch, *shared.value)
 
-        return embed_tokens
+        return rows.withColumn(output, embed_tokens(tokens))
 
-    def _sum_joined_vectors(self, finds: Column) -> Column:
-        width = self.width
+    def _embed_partly_by_join(self, rows: DataFrame, tokens: Column, output: str) -> DataFrame:
+        """Broadcast the vectors of as many of the commonest tokens as fit, and join only the rare ones."""
+        counts = rows.select(F.explode(tokens).alias("token")).groupBy("token").count()
+        commonest = counts.orderBy(F.desc("count"), "token").limit(self._max_broadcast_tokens)
+        common, width = self._broadcast(self.vocabulary.join(commonest, "token", "left_semi").toArrow()), self.width
+
+        @F.arrow_udf("array<string>")
+        def rare_tokens(batch: pa.Array) -> pa.Array:
+            is_rare = ~not_null(pc.index_in(batch.flatten(), common.value[0]))
+            return to_lists(batch.flatten().filter(is_rare), count_per_list(batch, is_rare), not_null(batch))
 
         @F.arrow_udf("array<float>")
-        def sum_vectors(vectors: pa.Array) -> pa.Array:
-            matrix, present = _token_matrix(vectors.flatten(), width), not_null(vectors)
-            sums = _unit_sums(matrix, np.arange(len(matrix)), list_lengths(vectors)[present])
-            return to_vectors(sums, present)
+        def embed_tokens(batch: pa.Array, finds: pa.Array) -> pa.Array:
+            known, matrices = zip(common.value, _as_arrays(pa.Table.from_struct_array(finds.flatten()), width))
+            return _embed_tokens(batch, pa.concat_arrays(known), np.concatenate(matrices))
 
-        return sum_vectors(F.array_compact(finds["value"]))
+        def embedded(finds: Column) -> Column:
+            return embed_tokens(tokens, F.filter(finds, lambda find: find["value"].isNotNull()))
 
-    def embed(self, rows: DataFrame, text: str = "text", output: str = "embedding") -> DataFrame:
-        tokens = F.slice(tokenize(lower(text)), 1, self.max_tokens)
-        if self._sum_broadcast_vectors is not None:
-            return rows.withColumn(output, self._sum_broadcast_vectors(tokens))
-        return look_up_by_join(rows, tokens, self.vocabulary, self._sum_joined_vectors, output)
+        return look_up_by_join(rows, rare_tokens(F.array_distinct(tokens)), self.vocabulary, embedded, output)
 
 
 def _token_hash(token: str) -> int:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsieve.operators.classifier import WEIGHTS_SCHEMA, validate_checkpoints
@@ -43,9 +42,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = [local_table(spark, [], WEIGHTS_SCHEMA)]
     for classifier in models.valid_checkpoints(Dataset(spark, data_dir).table("model_weights")):
         location = work_dir(spark, "model")
-        models.save_model(spark, classifier, location, features)
-        if not np.array_equal(models.load_model(spark, location, features).parameters, classifier.parameters):
-            raise OSError(f"checkpoint {classifier.name!r} came back changed from {location}")
+        models.save_and_reload(spark, classifier, location, features)
         restored.append(models.saved_weights(spark, location))
     return reduce(DataFrame.unionByName, restored)
 

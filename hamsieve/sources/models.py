@@ -77,6 +77,21 @@ def load_model(spark: SparkSession, location: str, features: dict[str, Any] | No
     return Classifier.from_table(weights, settings["name"], settings["widths"])
 
 
+def save_and_reload(
+    spark: SparkSession,
+    classifier: Classifier,
+    location: str,
+    features: dict[str, Any],
+    history: Sequence[NamedTuple] = (),
+) -> Classifier:
+    """Save a classifier and return it as loaded from the files, after checking that no bit has changed."""
+    save_model(spark, classifier, location, features, history)
+    reloaded = load_model(spark, location, features)
+    if not np.array_equal(reloaded.parameters, classifier.parameters):
+        raise OSError(f"model {classifier.name!r} came back changed from {location}")
+    return reloaded
+
+
 class ModelSource(NamedTuple):
     """Where a job finds its classifier: a model location, or the ``checkpoint`` of a bare weights table."""
 

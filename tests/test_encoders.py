@@ -24,7 +24,7 @@ def embed(spark, encoder, values):
     return [row.embedding for row in sorted(rows.collect())]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1000, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("max_broadcast_bytes", [1000, 16, 0], ids=["broadcast", "partly joined", "joined"])
 def test_known_tokens_within_the_limit_are_summed(spark, max_broadcast_bytes):
     encoder = TokenEncoder(vocabulary(spark), 2, max_tokens=4, max_broadcast_bytes=max_broadcast_bytes)
     expected = {
@@ -39,7 +39,7 @@ def test_known_tokens_within_the_limit_are_summed(spark, max_broadcast_bytes):
 
 
 def test_a_joined_vocabulary_gives_bit_equal_vectors(spark, small):
-    joining = TokenEncoder(small.table("encoder_tokens"), max_broadcast_bytes=2**20)
+    joining = TokenEncoder(small.table("encoder_tokens"), max_broadcast_bytes=2**16)
     assert embed(spark, joining, TEXTS) == embed(spark, small.encoder, TEXTS)
 
 
