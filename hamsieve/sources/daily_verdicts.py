@@ -45,8 +45,10 @@ class DailyVerdicts:
 
     def replace_days(self, verdicts: DataFrame) -> None:
         """Make ``verdicts`` the whole content of the days that occur in it. Each day switches at once."""
+        # Without the rebalance, every task would write a small file for every day.
+        by_day = verdicts.select(self.read([]).columns).hint("rebalance", DAY)
         with storage.staging_area(self._spark, self._location) as staging:
-            verdicts.select(self.read([]).columns).write.partitionBy(DAY).parquet(staging)
+            by_day.write.partitionBy(DAY).parquet(staging)
             for day in storage.list_values(self._spark, staging, DAY):
                 target = storage.next_version(self._spark, self._folder(day))
                 storage.publish(self._spark, f"{staging}/{DAY}={day}", target)
