@@ -69,21 +69,16 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("reason", message_fault()).where(F.col("reason").isNotNull())
 
 
-def _example_status(width: int) -> Column:
-    return (
+def check_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """Cast ``embedding`` to 32 bits and add ``status``: the first fault that applies, or ``ok``."""
+    status = (
         F.when(F.col("embedding").isNull(), "no_vector")
         .when(F.size("embedding") != width, "wrong_width")
         .when(~all_finite("embedding"), "not_finite")
         .when(label_code().isNull(), "bad_label")
         .otherwise("ok")
     )
-
-
-def check_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Cast ``embedding`` to 32 bits and add ``status``, and ``label_id`` where the status is ``ok``."""
-    typed = examples.withColumn("embedding", F.col("embedding").cast("array<float>"))
-    checked = typed.withColumn("status", _example_status(width))
-    return checked.withColumn("label_id", F.when(F.col("status") == "ok", label_code()))
+    return examples.withColumn("embedding", F.col("embedding").cast("array<float>")).withColumn("status", status)
 
 
 def usable_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
@@ -94,4 +89,4 @@ def usable_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame
 
 def unusable_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
     """The rows that ``usable_examples`` leaves out, with their ``status``."""
-    return check_examples(examples, width).where(F.col("status") != "ok").drop("label_id")
+    return check_examples(examples, width).where(F.col("status") != "ok")

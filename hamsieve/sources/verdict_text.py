@@ -20,6 +20,7 @@ from hamsieve.runtime import default_settings, task_count
 from hamsieve.sources.text_files import LINE_KEYS
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
+LINES_PER_PART = 250_000
 
 # The list of input files, which tells the names behind the ids. Spark's readers skip the folder.
 _INPUTS = "_inputs"
@@ -27,7 +28,9 @@ _INPUTS = "_inputs"
 # Left unset, Spark lists each of the many small folders in a task of its own.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-_PART_PATH = r"/file_id=(-?\d+)/part-(\d+)[^/]*$"
+# A part's path holds the input's id, the number of the task that wrote it and that task's count of parts.
+_PART_PATH = r"/file_id=(-?\d+)/part-(\d+)[^/]*\.c(\d+)\.txt$"
+
 _FILES_PER_BATCH = 1024
 
 
@@ -37,13 +40,15 @@ def output_name(stamp: str | None = None) -> str:
     return f"output_{moment.strftime(STAMP_FORMAT)}"
 
 
-def write_verdict_text(verdicts: DataFrame, files: DataFrame, folder: str) -> None:
+def write_verdict_text(
+    verdicts: DataFrame, files: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
+) -> None:
     """Write rows ``file_id, line_no, line``. The folder appears whole or not at all."""
     spark = verdicts.sparkSession
     ranges = verdicts.select(*LINE_KEYS, "line").repartitionByRange(task_count(spark), *LINE_KEYS)
     in_order = ranges.sortWithinPartitions(*LINE_KEYS).drop("line_no")
     with storage.staged(spark, folder) as path:
-        in_order.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(path)
+        in_order.write.partitionBy("file_id").option("maxRecordsPerFile", lines_per_part).text(path)
         files.select("file_id", "file_name").write.parquet(f"{path}/{_INPUTS}/files")
 
 
@@ -64,13 +69,13 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """For each input file, the line count, size and SHA-256 of its output as it is stored."""
-    file_id, part_no = (F.regexp_extract("path", _PART_PATH, group).cast("long") for group in (1, 2))
+    file_id, *place = (F.regexp_extract("path", _PART_PATH, group).cast("long") for group in (1, 2, 3))
     with default_settings(spark, {_LISTING_TASKS: task_count(spark)}):
         parts = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     digests = (
         parts.withColumn("file_id", file_id)
         .repartition("file_id")
-        .sortWithinPartitions("file_id", part_no)
+        .sortWithinPartitions("file_id", *place)
         .select("file_id", "content")
         .mapInArrow(_digest_parts, "file_id bigint, n_lines bigint, n_bytes bigint, sha256 string")
     )
