@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -55,3 +56,18 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def small(spark, small_dir) -> Dataset:
     return Dataset(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """``result_of(query, data_dir)`` for the queries that a module lists by data set in ``RUNS``.
+
+    Iterative jobs on small tables leave most cores idle, so a few of them run at a time.
+    """
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        runs = {}
+        for dataset, queries in request.module.RUNS.items():
+            data_dir = request.getfixturevalue(dataset)
+            runs |= {(query, data_dir): pool.submit(query, spark, data_dir) for query in queries}
+        yield lambda query, data_dir: runs[query, data_dir].result()
+        pool.shutdown(cancel_futures=True)

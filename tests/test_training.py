@@ -1,4 +1,4 @@
-"""The network's arithmetic, distributed training and the training jobs."""
+"""The network's arithmetic, passes over blocks and distributed training."""
 
 from __future__ import annotations
 
@@ -9,18 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hamsieve import storage
 from hamsieve.operators import network, training
 from hamsieve.operators.blocks import VectorBlocks, add
-from hamsieve.operators.labels import usable_examples
 from hamsieve.operators.training import TrainingSettings, train
-from hamsieve.plans import training as jobs
-from hamsieve.queries import scoring
-from hamsieve.queries import training as queries
-from hamsieve.queries.dataset import Dataset
 from hamsieve.runtime import local_table
-from hamsieve.sources.models import load_model
-from tests import brute_force
 
 SETTINGS = TrainingSettings(widths=(2, 16, 8, 4, 2), epochs=12, learning_rate=0.03)
 
@@ -114,74 +106,3 @@ def test_a_stopped_run_resumes_with_the_same_result(spark, tmp_path, monkeypatch
 
     train(examples.withColumn("label_id", 1 - F.col("label_id")), ["id"], "m", settings, str(tmp_path))
     assert epochs_run[5:] == [0, 1, 2, 3]
-
-
-@pytest.mark.parametrize("dataset", ["medium_dir", "awkward_dir"])
-def test_fine_tuning_equals_brute_force(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    examples = brute_force.labelled_vectors(data_dir)
-    classes = (examples.labels == "spam").astype(int)
-    losses = brute_force.fine_tuning_losses(brute_force.checkpoint(data_dir, "rev1"), examples.matrix, classes)
-    steps = queries.mlp_fine_tune(spark, data_dir).toPandas()
-    assert steps.step.tolist() == list(range(16)) and set(steps.n_examples) == {len(classes)}
-    np.testing.assert_allclose(steps.mean_loss, losses, rtol=1e-8)
-
-
-def test_training_on_vectors_quarantines_the_rest_and_saves_what_it_measured(spark, awkward_dir, tmp_path):
-    delivered, run = Dataset(spark, awkward_dir).table("sentence_vectors"), jobs.TrainingRun(str(tmp_path))
-    last = jobs.train_on_vectors(delivered, run)[-1]
-    quarantine = spark.read.parquet(f"{storage.current_version(spark, run.reports_location)}/quarantine")
-    scored = load_model(spark, run.model_location).score(usable_examples(delivered))
-
-    assert last.n_examples + quarantine.count() == delivered.count()
-    assert {row.status for row in quarantine.collect()} == {"no_vector", "wrong_width", "not_finite", "bad_label"}
-    assert last.accuracy == scored.where("prediction = label_id").count() / last.n_examples
-
-
-def test_delivered_vectors_are_learnt(spark, large_dir):
-    epochs = queries.mlp_train(spark, large_dir).collect()
-    assert len(epochs) == 15 and epochs[-1].mean_loss < min(epochs[0].mean_loss, 0.1) and epochs[-1].accuracy > 0.97
-
-
-def test_hold_out_metrics_on_csv_exports(spark, large_dir):
-    row = queries.train_evaluate(spark, large_dir).first()
-    assert row.n_usable < row.n_balanced == row.n_train + row.n_test
-    assert row.n_test == math.ceil(row.n_balanced / 5) == row.tn + row.fp + row.fn + row.tp
-    assert row.accuracy_pct >= 93
-
-
-def test_splitting_first_trains_on_no_test_row(spark, large_dir):
-    rows = queries.train_evaluate_split_first(spark, large_dir).toPandas()
-    test, train_side = rows[rows.split == "test"], rows[rows.split == "train"]
-    assert len(test) == math.ceil(len(rows) / 5) and not test.copies.any()
-    assert train_side.groupby("label_id").copies.sum().tolist() == [(train_side.label_id == 0).sum()] * 2
-    assert (test.prediction == test.label_id).mean() >= 0.93
-
-
-def test_one_model_serves_both_cleaned_corpora(spark, large_dir):
-    rows = queries.train_evaluate_cleaned(spark, large_dir).collect()
-    assert {row.corpus for row in rows} == {"mail", "sms"}
-    for row in rows:
-        assert row.n_test == math.ceil(row.n_usable / 5) == row.tn + row.fp + row.fn + row.tp
-        assert row.accuracy_pct >= 90 and row.recall >= 0.75
-
-
-def test_a_new_model_mostly_agrees_with_the_released_one(spark, large_dir):
-    released = scoring.score_batch(spark, large_dir)
-    both = queries.train_then_score(spark, large_dir).join(released, ["file_id", "line_no"])
-    assert both.where("line = concat(verdict, ', ', text)").count() >= 0.88 * both.count()
-
-
-def test_proposed_labels_are_learnt(spark, large_dir):
-    test = queries.train_on_pseudo_labels(spark, large_dir).where("split = 'test'").toPandas()
-    assert (test.prediction == test.type).mean() >= 0.95
-
-
-def test_nothing_to_train_on_gives_null_metrics_and_no_model(spark, empty_dir, tmp_path):
-    assert queries.train_evaluate(spark, empty_dir).collect() == [(0,) * 8 + (None,) * 4]
-    assert queries.train_evaluate_cleaned(spark, empty_dir).drop("corpus").collect() == [(0,) * 6 + (None,) * 4] * 2
-    assert queries.mlp_fine_tune(spark, empty_dir).collect() == []
-    no_vectors = Dataset(spark, empty_dir).table("sentence_vectors")
-    assert jobs.train_on_vectors(no_vectors, jobs.TrainingRun(str(tmp_path))) == []
-    with pytest.raises(FileNotFoundError):
-        load_model(spark, str(tmp_path))
