@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamsieve.runtime import cut_lineage, local_table, task_count
@@ -24,9 +24,9 @@ def lottery(purpose: str, seed: int, *keys: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
 
 
-def ticket_bucket(spark: SparkSession, ticket: Column) -> Column:
+def ticket_bucket(rows: DataFrame, ticket: Column) -> Column:
     """The leading bits of a ticket: equally filled buckets in ticket order, several for each task."""
-    bits = (task_count(spark) * _BUCKETS_PER_TASK - 1).bit_length()
+    bits = (task_count(rows.sparkSession, rows) * _BUCKETS_PER_TASK - 1).bit_length()
     return F.shiftright(ticket, 64 - bits)
 
 
@@ -37,7 +37,7 @@ def shuffled_positions(
 
     A group of any size is spread over all tasks; only its bucket sizes meet in one place.
     """
-    bucketed = rows.withColumns({"_ticket": ticket, "_bucket": ticket_bucket(rows.sparkSession, ticket)})
+    bucketed = rows.withColumns({"_ticket": ticket, "_bucket": ticket_bucket(rows, ticket)})
     so_far = Window.partitionBy(group).orderBy("_bucket")
     offsets = (
         bucketed.groupBy(group, "_bucket")
@@ -56,7 +56,7 @@ def sorted_positions(rows: DataFrame, keys: Sequence[str], output: str) -> DataF
     Range partitioning reads ``rows`` twice, so number the rows before costly work or cut their lineage.
     """
     spark = rows.sparkSession
-    ordered = rows.repartitionByRange(task_count(spark), *keys).sortWithinPartitions(*keys)
+    ordered = rows.repartitionByRange(task_count(spark, rows), *keys).sortWithinPartitions(*keys)
     in_partition = F.monotonically_increasing_id() % 2**_POSITION_BITS
     numbered = cut_lineage(ordered.withColumns({"_bucket": F.spark_partition_id(), output: in_partition}))
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hamsieve import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # No dictionary larger than this is sent to the executors; it is joined instead.
@@ -56,15 +58,30 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle in front of work that costs far more than its input's size suggests.
+def input_bytes(rows: DataFrame) -> int:
+    """The size on disk of the tables and checkpoints that ``rows`` is computed from."""
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            total += leaf.relation().sizeInBytes()
+        elif leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            total += storage.size_on_disk(spark, leaf.rdd().getCheckpointFile().get())
+    return total
+
+
+def task_count(spark: SparkSession, rows: DataFrame | None = None) -> int:
+    """Partitions for a shuffle of ``rows`` in front of work that costs far more than their size suggests.
 
-    Adaptive execution sizes partitions by bytes and would run such a stage on too few cores. Spark's
-    default of 200 partitions is ignored on a single machine.
+    Adaptive execution sizes partitions by bytes and would run such a stage on too few cores. The count is
+    the largest of the cores, the session's shuffle partitions, and one per ``spark.sql.files.maxPartitionBytes``
+    of input. Spark's default of 200 partitions is ignored on a single machine.
     """
     context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
     partitions = spark.conf.get(setting, "1") if _is_local(context.master) else spark.conf.get(setting)
-    return max(int(partitions), context.defaultParallelism)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(int(partitions), context.defaultParallelism, 0 if rows is None else input_bytes(rows) // split_bytes)
 
 
 @contextmanager

@@ -45,7 +45,7 @@ def write_verdict_text(
 ) -> None:
     """Write rows ``file_id, line_no, line``. The folder appears whole or not at all."""
     spark = verdicts.sparkSession
-    ranges = verdicts.select(*LINE_KEYS, "line").repartitionByRange(task_count(spark), *LINE_KEYS)
+    ranges = verdicts.select(*LINE_KEYS, "line").repartitionByRange(task_count(spark, verdicts), *LINE_KEYS)
     in_order = ranges.sortWithinPartitions(*LINE_KEYS).drop("line_no")
     with storage.staged(spark, folder) as path:
         in_order.write.partitionBy("file_id").option("maxRecordsPerFile", lines_per_part).text(path)

@@ -37,6 +37,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def size_on_disk(spark: SparkSession, path: str) -> int:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The absolute path if it lies on a mounted file system, or ``None`` for HDFS or an object store."""
     file_system, resolved = _resolve(spark, path)
