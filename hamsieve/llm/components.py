@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamsieve.llm.joins import salt_of
+from hamsieve.operators.joins import salt_of
 from hamsieve.runtime import cut_lineage
 
 

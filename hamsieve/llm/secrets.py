@@ -59,7 +59,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[0-9_/+-]*+$",  # numbers and dates
     r"^(?:[a-z_/+-]*+|[A-Z_/+-]*+)$",  # words and paths in one case
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]|[0-9]{1,4}+(?![0-9])|[_/+-])*+$",  # identifiers made of words
+    r"^(?:[A-Z][a-z]++|[a-z]{3,}+|[0-9]{1,4}+(?![0-9])|[_/+-])*+$",  # identifiers made of words
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"(?i)example|placeholder|abcdefgh|0123456789",  # samples and alphabets
     r"^sha(?:256|384|512)-",  # integrity hashes of packages

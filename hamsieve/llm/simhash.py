@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hamsieve.llm.components import connected_components
 from hamsieve.llm.expressions import text_or_empty
-from hamsieve.llm.joins import broadcast_if_small, salted_left_join
+from hamsieve.operators.joins import broadcast_if_small, salted_left_join
 from hamsieve.runtime import cut_lineage
 
 HASH_SEED = 42

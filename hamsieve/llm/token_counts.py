@@ -135,10 +135,11 @@ def _count_texts(automaton: Automaton, texts: pa.Array) -> pa.StructArray:
 def count_tokens(docs: DataFrame, pieces: WordPieces, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown`` for each whole ``text``, in one pass without a shuffle.
 
-    Words end at white space, and each punctuation mark is a word. Texts are taken as they are, so lower-case
-    them first for a lower-case vocabulary. A word of any length is cut greedily; one that can't be cut is a
-    single token, counted in ``n_unknown`` too. Null and empty texts count 0. Every row is kept, repeated or
-    not, an empty table stays empty, and input columns with the names of the results are replaced.
+    Words end at white space, the four ASCII separators included, and each punctuation mark is a word. Texts are
+    taken as they are, so lower-case them first for a lower-case vocabulary. A word of any length is cut
+    greedily; one that can't be cut is a single token, counted in ``n_unknown`` too. Null and empty texts count
+    0. Every row is kept, repeated or not, an empty table stays empty, and input columns with the names of the
+    results are replaced.
     """
     arrays = docs.sparkSession.sparkContext.broadcast(tuple(Automaton.build(pieces)))
 

@@ -8,24 +8,23 @@ the ids. ``manifest/`` has a row per shard that places it in the token stream of
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hamsieve import storage
-from hamsieve.arrays import list_lengths, slices
-from hamsieve.llm.batches import concatenate_runs, lists_of, offsets_of, text_slices, utf8_bytes
+from hamsieve.arrays import list_lengths
+from hamsieve.llm.batches import lists_of, offsets_of, text_slices
 from hamsieve.llm.expressions import text_or_empty
+from hamsieve.llm.text_encoder import TextEncoder, byte_level_token_sizes
 from hamsieve.llm.vocabularies import read_file
 from hamsieve.runtime import task_count
 
@@ -34,10 +33,6 @@ MANIFEST_SCHEMA = "shard int, first_doc bigint, last_doc bigint, n_docs bigint,
 
 _SLICE_BYTES = 16 * 2**20
 
-# The tokenizer keeps about a hundred bytes for each token of a call, so it gets this much text at a time.
-_CALL_BYTES = 256 * 2**10
-_WORDS_PER_CALL = 256
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -65,76 +60,16 @@ class Layout:
         }
 
 
-class _TextEncoder:
-    """Ids of whole texts, exactly as the tokenizer gives them, with the strings of special tokens as plain text."""
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        calls = (texts[rows].to_pylist() for rows in text_slices(texts, _CALL_BYTES))
-        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return pa.concat_arrays([pa.array([text.ids for text in call], pa.list_(pa.int32())) for call in encoded])
-
-    def encode_by_word(self, texts: pa.Array, token_bytes: np.ndarray) -> pa.ListArray:
-        """The same for a byte-level tokenizer, several times faster, by encoding a repeated word once.
-
-        Such a tokenizer always splits before a space that has a visible character next to it.
-        """
-        data, offsets = utf8_bytes(texts)
-        begins_text = np.zeros(len(data) + 1, bool)
-        begins_text[offsets] = True
-        visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-        begins_word = (data == 0x20) & (visible[:-2] | (visible[2:] & ~begins_text[1:]))
-        cuts = np.flatnonzero(begins_text | np.append(begins_word, True))
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-
-        coded = words.dictionary_encode()
-        calls = ([coded.dictionary[rows].to_pylist()] for rows in slices(len(coded.dictionary), _WORDS_PER_CALL))
-        encoded = (
-            self._tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False) for call in calls
-        )
-        ids = np.fromiter(chain.from_iterable(call[0].ids for call in encoded), np.int32)
-        first_ids = np.searchsorted(offsets_of(token_bytes[ids]), utf8_bytes(coded.dictionary)[1])
-        ids_by_word = lists_of(ids, np.diff(first_ids)).take(coded.indices)
-        return concatenate_runs(ids_by_word, np.diff(np.searchsorted(cuts, offsets)))
-
-
-def _byte_level_token_sizes(definition: str) -> np.ndarray | None:
-    """The bytes that each id covers, if the tokenizer is a lossless byte-level one with the usual splitting."""
-    parts = json.loads(definition)
-    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
-    usual = (
-        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or parts["normalizer"])
-        and not any(model.get(setting) for setting in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(token["special"] for token in parts["added_tokens"])
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-    )
-    if not usual:
-        return None
-    sizes = np.zeros(max(model["vocab"].values()) + 1, np.int32)
-    sizes[list(model["vocab"].values())] = list(map(len, model["vocab"]))
-    return sizes
-
-
 def _encode_in_order(texts: DataFrame, definition: str, end_id: int, shards: int) -> DataFrame:
     """Rows of ``SHARD_SCHEMA``, a sorted range of documents in each partition."""
-    tokenizer = texts.sparkSession.sparkContext.broadcast((definition, _byte_level_token_sizes(definition)))
+    tokenizer = texts.sparkSession.sparkContext.broadcast((definition, byte_level_token_sizes(definition)))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = None, 0
         for batch in batches:
-            shipped, token_bytes = tokenizer.value
-            encoder = encoder or _TextEncoder(shipped)
+            encoder = encoder or TextEncoder(*tokenizer.value)
             for rows in text_slices(batch["text"], _SLICE_BYTES):
-                piece = batch["text"][rows]
-                ids = encoder.encode_texts(piece) if token_bytes is None else encoder.encode_by_word(piece, token_bytes)
+                ids = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids.flatten().to_numpy(), offsets_of(list_lengths(ids))[1:], end_id)
                 n_tokens = list_lengths(ids).astype(np.int64) + 1
                 starts = offset + offsets_of(n_tokens)
