@@ -22,7 +22,8 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for paths that the caller itself has written in this run."""
     file_system, resolved = _resolve(spark, path)
     file_system.delete(resolved, True)
 
@@ -58,6 +59,12 @@ def list_values(spark: SparkSession, folder: str, key: str) -> list[str]:
     return sorted(name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}="))
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob pattern."""
+    file_system, resolved = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(resolved) or () if status.isFile()]
+
+
 def highest_number(spark: SparkSession, folder: str, key: str) -> int:
     """The highest ``n`` among the entries named ``<key>=<n>``, or 0 if there is none."""
     return max(map(int, list_values(spark, folder, key)), default=0)
@@ -101,7 +108,7 @@ def staging_area(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        _delete(spark, path)
+        delete_own(spark, path)
 
 
 @contextmanager
@@ -123,7 +130,7 @@ class RollingFile:
         with staged(self._spark, path) as staging:
             write_bytes(self._spark, staging, content)
         if self._last_written is not None:
-            _delete(self._spark, self._last_written)
+            delete_own(self._spark, self._last_written)
         self._last_written = path
 
 

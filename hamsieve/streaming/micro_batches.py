@@ -19,6 +19,9 @@ from hamsieve.sources.tables import SCHEMAS
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default Spark ignores a new file that is dated a week before the newest, as after a backfill or a move.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,7 +31,7 @@ class Pace:
     follow: str | None = None
 
     def limit(self, reader: DataStreamReader) -> DataStreamReader:
-        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def stream_table(spark: SparkSession, location: str, kind: str, pace: Pace) -> DataFrame:

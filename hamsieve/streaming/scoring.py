@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from hamsieve.functions.scores import FEED_WORDING, verdict, verdict_line
 from hamsieve.operators.features import Featurizer
-from hamsieve.runtime import spread
+from hamsieve.runtime import local_table, spread
+from hamsieve.sources import raw_files
 from hamsieve.sources.models import ModelSource
-from hamsieve.sources.raw_files import file_identity
 from hamsieve.sources.tables import is_table
-from hamsieve.sources.text_files import deal_lines, lines_of
+from hamsieve.sources.text_files import deal_lines, lines_of, read_raw_lines
 from hamsieve.streaming.micro_batches import Pace, run_batches, stream_table
 from hamsieve.streaming.sinks import AppendTable, MergedTable
 
 _VERDICTS = "msg_id bigint, received_at timestamp_ntz, prediction bigint, verdict string"
 _LATEST = "msg_id bigint, received_at timestamp_ntz, text string, prediction bigint, deliveries bigint"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LINES = "file_id bigint, line_no bigint, text string"
 _VERDICT_LINES = "file_id bigint, line_no bigint, prediction bigint, line string"
 _FILE_TALLIES = "file_id bigint, file_name string, n_lines bigint, n_spam bigint, n_not_spam bigint"
 
@@ -78,10 +80,26 @@ def upsert_verdicts(
 
 
 def _arriving_files(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
+    """The rows of a table of whole files, or only the names of raw files, which may be too large for a row."""
     if is_table(location):
         return stream_table(spark, location, "text_files", pace)
-    files = pace.limit(spark.readStream).text(location, wholetext=True)
-    return files.select(*file_identity(), F.col("value").alias("file_text"))
+    files = pace.limit(spark.readStream).load(location, "binaryFile", _BINARY_FILES)
+    return files.select(*raw_files.file_identity(), "path")
+
+
+def _raw_batch(arrived: DataFrame, location: str, tallies: AppendTable) -> tuple[DataFrame, DataFrame]:
+    """The files of a batch of raw files, and their lines.
+
+    An empty file starts a batch but has no row in it, so those without a tally are looked up.
+    """
+    spark = arrived.sparkSession
+    # Spark repeats the files of a batch if one of their names looks like a pattern.
+    batch = arrived.distinct().collect()
+    empty = raw_files.empty_files(raw_files.scan_files(spark, location))
+    untallied = empty.join(tallies.read(), "file_id", "left_anti")
+    files = local_table(spark, (row[:2] for row in batch), "file_id bigint, file_name string").unionByName(untallied)
+    paths = [raw_files.literal_path(row.path) for row in batch]
+    return files, read_raw_lines(spark, paths) if paths else local_table(spark, [], _LINES)
 
 
 def score_arriving_files(
@@ -97,8 +115,10 @@ def score_arriving_files(
     lines = AppendTable(spark, f"{output_location}/lines", _VERDICT_LINES)
     tallies = AppendTable(spark, f"{output_location}/tallies", _FILE_TALLIES)
 
-    def process(files: DataFrame, batch_id: int) -> None:
-        scored = classifier.score(featurizer.transform(deal_lines(lines_of(files))))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        in_table = is_table(input_location)
+        files, messages = (batch, lines_of(batch)) if in_table else _raw_batch(batch, input_location, tallies)
+        scored = classifier.score(featurizer.transform(deal_lines(messages)))
         lines.add(scored.withColumn("line", verdict_line(F.col("prediction"), F.col("text"))), batch_id)
         together = files.unionByName(lines.read_batch(batch_id), allowMissingColumns=True)
         per_file = together.groupBy("file_id").agg(

@@ -64,11 +64,15 @@ class MergedTable(AppendTable):
     batch n is merged with the stored rows of as many latest batches as the lowest set bit of n says:
     batch 12 with 9 to 11, batch 16 with everything. A row is thus rewritten a logarithmic number of
     times, and a reader merges a logarithmic number of folders.
+
+    A run deletes its own folders one batch after they were superseded, which lets running reads finish.
+    Those left by earlier runs are named by ``superseded_folders``. Readers of plain Parquet use ``compact``.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, location, schema)
         self._merge = merge
+        self._own_folders: set[str] = set()
 
     def _folders_covering(self, after: int, through: int) -> list[str]:
         folders = []
@@ -79,8 +83,27 @@ class MergedTable(AppendTable):
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         stored = self._read(*self._folders_covering((batch_id + 1) & batch_id, batch_id))
+        is_new = not storage.exists(self._spark, self._folder(batch_id))
         super().add(self._merge(rows.select(stored.columns).unionByName(stored)), batch_id)
 
+        needless = self._own_folders - {*self._folders_covering(0, batch_id), self._folder(batch_id)}
+        for folder in needless:
+            storage.delete_own(self._spark, folder)
+        self._own_folders -= needless
+        if is_new:
+            self._own_folders.add(self._folder(batch_id))
+
     def read(self) -> DataFrame:
         folders = self._folders_covering(0, self.batch_count())
         return self._merge(self._read(*folders)) if len(folders) > 1 else self._read(*folders)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch needs any more."""
+        n_batches = self.batch_count()
+        needed = {*self._folders_covering(0, n_batches), *self._folders_covering(0, n_batches - 1)}
+        stored = sorted(map(int, storage.list_values(self._spark, self._location, "batch")))
+        return [folder for number in stored if (folder := self._folder(number - 1)) not in needed]
+
+    def compact(self, location: str) -> DataFrame:
+        """Publish the current rows, one per key, as the plain Parquet table ``rows`` at ``location``."""
+        return storage.publish_tables(location, {"rows": self.read()})["rows"]

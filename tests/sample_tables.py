@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-LOOKUP_TABLES = ("encoder_tokens", "model_weights", "stop_words", "noun_lexicon", "noun_exceptions")
+DICTIONARIES = ("stop_words", "noun_lexicon", "noun_exceptions")
+LOOKUP_TABLES = ("encoder_tokens", "transformer_files", "model_weights", *DICTIONARIES)
 
 CAMPAIGN = "You have been picked for a FREE prize!! Claim code Q1 now, offer ends Saturday"
 
@@ -64,6 +65,12 @@ TEXT_FILES = [
     *["\n".join(text for text in TEXTS if text is not None)] * 2,
 ]
 
+RAW_TEXTS = [
+    "",
+    *(f"\N{ZERO WIDTH NO-BREAK SPACE}{rest}" for rest in ("", "\n", "one\r\ntwo\n", "no line end")),
+    *("a\x0c", "a\x0c\n", "a\rb\r", "\n\n"),
+]
+
 
 def _feed() -> list[tuple]:
     # The first hours of this day don't exist on clocks in the United States.
@@ -96,6 +103,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "mail_corpus": [(2**33 + i, label, text, "box") for i, (label, text) in reversed(messages)],
         "sms_corpus": [(2**33 + 20 - i, label, text, "spill") for i, (label, text) in messages],
         "documents": [(i, text, "en", "made up", 0) for i, text in enumerate(TEXTS)],
+        "labels": [(i, None if i % 9 == 8 else int(TEXTS[i] != CAMPAIGN), 0) for i in range(len(TEXTS) - 2)],
         "sentence_vectors": _vectors(),
     }
 
