@@ -11,19 +11,21 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsieve import storage
 from hamsieve.defaults import SEED
 from hamsieve.operators.ranking import lottery
-from hamsieve.runtime import cut_lineage
+from hamsieve.runtime import cut_lineage, shared_dir
 
 Summary = TypeVar("Summary")
 
@@ -52,9 +54,9 @@ def add(left: tuple, right: tuple) -> tuple:
     return tuple(a + b for a, b in zip(left, right, strict=True))
 
 
-def _block_count(n_rows: int, width: int) -> int:
-    by_size = math.ceil(n_rows * width * 4 / _BLOCK_BYTES / _FEW_BLOCKS) * _FEW_BLOCKS
-    return max(1, min(by_size, math.ceil(n_rows / _MIN_BLOCK_ROWS)))
+def _block_count(n_rows: int, block_rows: int, multiple: int) -> int:
+    by_size = math.ceil(n_rows / block_rows / multiple) * multiple
+    return max(1, min(by_size, math.ceil(n_rows / min(block_rows, _MIN_BLOCK_ROWS))))
 
 
 def _task_count(spark: SparkSession, n_blocks: int) -> int:
@@ -115,12 +117,16 @@ class VectorBlocks:
         columns: Sequence[str],
         seed: int = SEED,
         max_rows: int | None = None,
+        block_rows: int | None = None,
+        multiple: int = _FEW_BLOCKS,
     ) -> VectorBlocks:
         """Pack complete ``vectors`` and the non-null integer ``columns`` of rows identified by ``keys``.
 
-        ``max_rows``, an upper bound on their number, saves the scan that would count them.
+        ``max_rows``, an upper bound on their number, saves the scan that would count them. Blocks have up to
+        about ``block_rows`` rows, and their number is a ``multiple`` unless they would become tiny.
         """
-        n_blocks = _block_count(rows.count() if max_rows is None else max_rows, width)
+        n_rows = rows.count() if max_rows is None else max_rows
+        n_blocks = _block_count(n_rows, block_rows or _BLOCK_BYTES // (4 * width), multiple)
 
         def pack_block(members: pa.Table) -> pa.Table:
             members = members.sort_by([(key, "ascending") for key in keys])
@@ -151,6 +157,34 @@ class VectorBlocks:
         dealt = first.repartitionById(_task_count(first.sparkSession, n_blocks), "block")
         return self._stored(dealt, self.width, n_blocks)
 
+    @contextmanager
+    def cached(self) -> Iterator[VectorBlocks]:
+        """Keep the blocks on the executors for many passes. A lost one is read from the shared folder again."""
+        stored = self.frame._jdf.queryExecution().analyzed().rdd()
+        stored.persist(self.frame.sparkSession.sparkContext._getJavaStorageLevel(StorageLevel.MEMORY_AND_DISK_DESER))
+        try:
+            yield self
+        finally:
+            stored.unpersist(False)
+
+    @contextmanager
+    def in_groups(self, size: int) -> Iterator[Callable[[int], VectorBlocks]]:
+        """A function that gives the n-th group of ``size`` blocks, such that a pass over it reads no others."""
+        if self.n_blocks <= size:
+            with self.cached():
+                yield lambda _: self
+            return
+        spark = self.frame.sparkSession
+        with storage.staging_area(spark, shared_dir(spark)) as folder:
+            numbered = self.frame.withColumn("group", F.expr(f"block div {size:d}"))
+            numbered.write.partitionBy("group").options(maxRecordsPerFile=1, compression="none").parquet(folder)
+
+            def group(number: int) -> VectorBlocks:
+                frame = spark.read.schema(self.frame.schema).parquet(f"{folder}/group={number}")
+                return replace(self, frame=frame, n_blocks=size, n_tasks=size)
+
+            yield group
+
     def to_rows(self, convert: Callable[[Block, Any], pa.RecordBatch], schema: str, model: Any) -> DataFrame:
         """The rows that ``convert(block, model)`` gives for each block. ``model`` is broadcast."""
         shared, width = self.frame.sparkSession.sparkContext.broadcast(model), self.width

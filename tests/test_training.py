@@ -79,6 +79,17 @@ def test_a_curved_boundary_is_learnt(spark, n_rows):
     assert history[-1].accuracy == classifier.score(examples).where("prediction = label_id").count() / n_rows > 0.93
 
 
+def test_parallel_training_stays_close_to_sequential_training(spark):
+    examples, settings = ring_and_core(spark, 16_000), replace(SETTINGS, epochs=8, learning_rate=0.005)
+    layouts = {1: (1, 500), 8: (8, 64), 64: (8, 8)}
+    last = {
+        n_blocks: train(examples, ["id"], "m", replace(settings, workers=workers, batches_per_merge=batches))[1][-1]
+        for n_blocks, (workers, batches) in layouts.items()
+    }
+    assert all(report.n_examples == 16_000 and report.accuracy > 0.98 for report in last.values()), last
+    assert max(last[8].mean_loss, last[64].mean_loss) < 1.5 * last[1].mean_loss, last
+
+
 def test_training_does_not_depend_on_row_order(spark):
     examples, settings = ring_and_core(spark, 1000), replace(SETTINGS, epochs=2)
     rearranged = examples.sort(F.desc("id")).coalesce(1)
@@ -91,11 +102,11 @@ def test_a_stopped_run_resumes_with_the_same_result(spark, tmp_path, monkeypatch
     undisturbed, expected_history = train(examples, ["id"], "m", settings)
     run_epoch, epochs_run = training._run_epoch, []
 
-    def stop_once_in_epoch_two(blocks, settings, before):
+    def stop_once_in_epoch_two(blocks, round_of, settings, before):
         epochs_run.append(len(before.history))
         if epochs_run == [0, 1, 2]:
             raise KeyboardInterrupt
-        return run_epoch(blocks, settings, before)
+        return run_epoch(blocks, round_of, settings, before)
 
     monkeypatch.setattr(training, "_run_epoch", stop_once_in_epoch_two)
     with pytest.raises(KeyboardInterrupt):
