@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hamsieve.runtime import task_count
 
-# A table of a few numbers per row is broadcast up to this many rows, which is some tens of megabytes.
+# A table of a word or a few numbers per row is broadcast up to this many rows, which is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of fixed-width rows for broadcast if it is small. A larger one is shuffled."""
+    """Mark a stored table of narrow rows for broadcast if it is small. A larger one is shuffled."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
@@ -35,7 +35,7 @@ def salted_left_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str
 def balanced_left_join(
     rows: DataFrame, stored: DataFrame, key: str, spread_by: str, max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Left-join a stored table of fixed-width rows: by broadcast if it is small, and salted otherwise."""
+    """Left-join a stored table of narrow rows: by broadcast if it is small, and salted otherwise."""
     if stored.count() <= max_rows:
         return rows.join(F.broadcast(stored), key, "left")
     return salted_left_join(rows, stored, key, spread_by)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hamsieve import runtime, storage
 from hamsieve.operators.copies import first_copies, share_with_copies
+from hamsieve.operators.joins import balanced_left_join
 from hamsieve.queries import evaluation, sampling
 
 
@@ -83,3 +85,22 @@ def test_a_flood_of_one_vector_never_meets_in_one_task(spark, plan_of):
     shared = share_with_copies(rows, spark.range(2).select(F.col("id").alias("node"), F.lit("x").alias("value")))
     per_task = shared.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert per_task.sum() == 80_000 and per_task.max() < 30_000
+
+
+def test_a_salted_join_stays_balanced_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(80_000).withColumn("token", F.when(F.col("id") % 100 > 0, 0).otherwise(F.col("id")))
+    table = session.range(0, 40_000).select(F.col("id").alias("token"), F.lit(1).alias("value"))
+    joined = balanced_left_join(rows, table, "token", spread_by="id", max_rows=10)
+    figures = F.count("*").alias("rows"), F.sum("value").alias("found")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(*figures).toPandas()
+    assert (per_task.rows.sum(), per_task.found.sum()) == (80_000, 79_600) and per_task.rows.max() < 35_000
+
+
+def test_the_number_of_tasks_follows_the_size_of_the_input(spark, large_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2**16)
+    feed = session.read.parquet(f"{large_dir}/message_feed.parquet")
+    assert runtime.task_count(session, feed) == Path(large_dir, "message_feed.parquet").stat().st_size // 2**16
+    assert runtime.input_bytes(runtime.cut_lineage(session.range(100_000).select(F.xxhash64("id")))) > 800_000
