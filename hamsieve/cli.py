@@ -10,23 +10,24 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsieve import defaults
+from hamsieve import defaults, storage
 from hamsieve.operators import kmeans
 from hamsieve.operators.classifier import InvalidCheckpoint, validate_checkpoints
 from hamsieve.operators.cleaning import PRESETS, TOKENIZERS, Cleaner
 from hamsieve.operators.dictionaries import Lemmatizer, StopList
 from hamsieve.operators.encoders import HashingEncoder, TokenEncoder
 from hamsieve.operators.features import Featurizer
-from hamsieve.operators.labels import LAYOUTS
+from hamsieve.operators.labels import LAYOUTS, LabelNames
 from hamsieve.operators.training import TrainingSettings
 from hamsieve.operators.transformer import TransformerEncoder
 from hamsieve.operators.vector_table import VectorTable
 from hamsieve.plans import labelling, scoring, training
+from hamsieve.runtime import local_table
 from hamsieve.session import build_session
 from hamsieve.sources import csv_files
 from hamsieve.sources.clusters import save_clusters
 from hamsieve.sources.models import FeatureMismatch, ModelSource
-from hamsieve.sources.tables import read_table
+from hamsieve.sources.tables import SCHEMAS, is_table, read_table
 from hamsieve.streaming import labelling as stream_labelling
 from hamsieve.streaming import monitoring
 from hamsieve.streaming import scoring as stream_scoring
@@ -59,17 +60,26 @@ def _layout_option(parser: ArgumentParser) -> None:
 def _feature_options(parser: ArgumentParser) -> None:
     encoder = parser.add_mutually_exclusive_group(required=True)
     encoder.add_argument("--token-vectors", help="encode with this Parquet table of token, token_vector")
-    encoder.add_argument("--transformer", help="encode with the model.onnx and tokenizer.json in this folder")
+    encoder.add_argument("--transformer", help="encode with the model.onnx and tokenizer.json in this folder or table")
     encoder.add_argument("--hashing", action="store_true", help="encode by feature hashing, without a model")
     _setting(parser, "--cleaning", "none", "cleaning applied before encoding", choices=PRESETS)
     _setting(parser, "--tokenizer", "simple", "tokenizer used in cleaning", choices=TOKENIZERS)
-    parser.add_argument("--dictionaries", help="folder with the stop_words, noun_lexicon and noun_exceptions tables")
+    parser.add_argument("--dictionaries", help="folder with noun_lexicon and, optionally, noun_exceptions, stop_words")
+
+
+def _label_options(parser: ArgumentParser) -> None:
+    negative, positive = defaults.LABELS
+    _setting(parser, "--negative-label", negative, "hand label of wanted messages, class 0")
+    _setting(parser, "--positive-label", positive, "hand label of the messages to flag, class 1")
 
 
 def _training_options(parser: ArgumentParser) -> None:
+    _label_options(parser)
     _setting(parser, "--name", training.TrainingRun.name, "name of the new model")
     _setting(parser, "--epochs", defaults.EPOCHS, "passes over the examples")
     _setting(parser, "--learning-rate", defaults.LEARNING_RATE, "step size of the optimizer")
+    _setting(parser, "--workers", TrainingSettings.workers, "copies of the model that train side by side")
+    _setting(parser, "--merge-every", TrainingSettings.batches_per_merge, "batches after which the copies are merged")
     _setting(parser, "--seed", defaults.SEED, "seed of all random choices")
 
 
@@ -88,19 +98,37 @@ def _pace_options(parser: ArgumentParser) -> None:
 def _featurizer(spark: SparkSession, options: Namespace) -> Featurizer:
     if options.token_vectors:
         encoder = TokenEncoder(read_table(spark, options.token_vectors, "encoder_tokens"))
+    elif options.transformer and is_table(options.transformer):
+        encoder = TransformerEncoder.from_table(read_table(spark, options.transformer, "transformer_files"))
     elif options.transformer:
         encoder = TransformerEncoder(spark, options.transformer)
     else:
         encoder = HashingEncoder()
+    return Featurizer(encoder, _cleaner(spark, options))
+
+
+def _cleaner(spark: SparkSession, options: Namespace) -> Cleaner:
+    """Only the lexicon is required. Without a stop list the English one applies."""
+
+    def optional(name: str) -> DataFrame | None:
+        path = f"{options.dictionaries}/{name}.parquet"
+        return read_table(spark, path, name) if options.dictionaries and storage.exists(spark, path) else None
+
+    steps, stop_list, lemmatizer = PRESETS[options.cleaning], None, None
+    if "remove_stopwords" in steps:
+        words = optional("stop_words")
+        stop_list = StopList.english(spark) if words is None else StopList(words)
+    if "lemmatize" in steps:
+        lexicon, exceptions = optional("noun_lexicon"), optional("noun_exceptions")
+        if lexicon is None:
+            raise FileNotFoundError(f"{options.dictionaries} has no noun_lexicon.parquet")
+        no_exceptions = local_table(spark, [], SCHEMAS["noun_exceptions"])
+        lemmatizer = Lemmatizer(lexicon, no_exceptions if exceptions is None else exceptions)
+    return Cleaner(steps, stop_list, lemmatizer, options.tokenizer)
 
-    stop_list = lemmatizer = None
-    if options.dictionaries:
-        words, lexicon, exceptions = (
-            read_table(spark, f"{options.dictionaries}/{name}.parquet", name)
-            for name in ("stop_words", "noun_lexicon", "noun_exceptions")
-        )
-        stop_list, lemmatizer = StopList(words), Lemmatizer(lexicon, exceptions)
-    return Featurizer(encoder, Cleaner(PRESETS[options.cleaning], stop_list, lemmatizer, options.tokenizer))
+
+def _labels(options: Namespace) -> LabelNames:
+    return options.negative_label, options.positive_label
 
 
 def _model(options: Namespace) -> ModelSource:
@@ -108,8 +136,14 @@ def _model(options: Namespace) -> ModelSource:
 
 
 def _training_run(options: Namespace) -> training.TrainingRun:
-    settings = TrainingSettings(epochs=options.epochs, learning_rate=options.learning_rate, seed=options.seed)
-    return training.TrainingRun(options.output, options.name, settings)
+    settings = TrainingSettings(
+        epochs=options.epochs,
+        learning_rate=options.learning_rate,
+        seed=options.seed,
+        workers=options.workers,
+        batches_per_merge=options.merge_every,
+    )
+    return training.TrainingRun(options.output, options.name, settings, _labels(options))
 
 
 def _labelling_settings(options: Namespace) -> labelling.LabellingSettings:
@@ -121,7 +155,7 @@ def _pace(options: Namespace) -> Pace:
 
 
 def _check_csv(spark: SparkSession, options: Namespace) -> DataFrame:
-    report = csv_files.ingest_report(csv_files.read_exports(spark, options.input))
+    report = csv_files.ingest_report(csv_files.read_exports(spark, options.input), _labels(options))
     totals = (F.sum(name).alias(name) for name in report.columns if name.startswith("n_"))
     return report.groupBy("status").agg(F.count("*").alias("n_files"), *totals)
 
@@ -136,6 +170,11 @@ def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     return result.metrics
 
 
+def _train_and_label(spark: SparkSession, options: Namespace) -> DataFrame:
+    texts = spark.read.parquet(options.input).select(options.key, F.col("label").cast("string"), "text")
+    return training.train_and_label(texts, [options.key], _training_run(options), _featurizer(spark, options)).metrics
+
+
 def _train_on_vectors(spark: SparkSession, options: Namespace) -> None:
     training.train_on_vectors(read_table(spark, options.input, "sentence_vectors"), _training_run(options))
 
@@ -146,7 +185,7 @@ def _fine_tune(spark: SparkSession, options: Namespace) -> None:
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     featurizer = _featurizer(spark, options)
-    print(scoring.score_files(spark, options.input, _model(options), options.output, featurizer, options.stamp).folder)
+    print(scoring.score_files(spark, options.input, _model(options), options.output, featurizer, options.stamp))
 
 
 def _rescore(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -157,7 +196,8 @@ def _rescore(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _label(spark: SparkSession, options: Namespace) -> DataFrame:
     featurizer, settings = _featurizer(spark, options), _labelling_settings(options)
-    return labelling.label_csv_files(spark, options.input, options.output, featurizer, options.layout, settings)
+    source, layout = options.input, options.layout
+    return labelling.label_csv_files(spark, source, options.output, featurizer, layout, settings, _labels(options))
 
 
 def _label_lines(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -177,8 +217,16 @@ def _scoring_stream(job: Callable[..., DataFrame]) -> Command:
     return run
 
 
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    table = stream_scoring.current_verdicts(spark, options.input)
+    for folder in table.superseded_folders():
+        print(f"no longer needed: {folder}")
+    return table.compact(options.output)
+
+
 def _stream_metrics(spark: SparkSession, options: Namespace) -> DataFrame:
-    return monitoring.track_metrics(spark, options.input, [_model(options)], options.output, _pace(options))
+    models, pace = [_model(options)], _pace(options)
+    return monitoring.track_metrics(spark, options.input, models, options.output, pace, _labels(options))
 
 
 def _stream_vectors(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -207,11 +255,14 @@ def build_parser() -> ArgumentParser:
     with_model = (*from_text, _model_options)
     on_vectors = (_output_option, _model_options)
 
-    add("check-csv", "count the faults and classes in labelled CSV files", _check_csv)
+    add("check-csv", "count the faults and classes in labelled CSV files", _check_csv, _label_options)
     add("check-weights", "validate the checkpoints of a weights table", _check_weights)
 
     train = add("train", "train on labelled CSV files", _train, *from_text, _layout_option, _training_options)
     train.add_argument("--split-first", action="store_true", help="hold out the test set before balancing")
+    partly = add("train-and-label", "label all rows of a partly labelled table", _train_and_label, *from_text)
+    _training_options(partly)
+    _setting(partly, "--key", "doc_id", "column that identifies a row, beside label and text")
     add("train-on-vectors", "train on labelled vectors", _train_on_vectors, _output_option, _training_options)
     add("fine-tune", "tune a model on labelled vectors", _fine_tune, *on_vectors, _training_options)
 
@@ -220,7 +271,8 @@ def build_parser() -> ArgumentParser:
     add("rescore", "bring the feed's stored daily verdicts up to a model", _rescore, *with_model)
 
     clustered = (*from_text, _labelling_options)
-    add("label", "propose labels for CSV files", _label, *clustered, _layout_option, cleaning="lemmas", layout="sms")
+    from_csv = (_layout_option, _label_options)
+    add("label", "propose labels for CSV files", _label, *clustered, *from_csv, cleaning="lemmas", layout="sms")
     add("label-lines", "propose labels for message files", _label_lines, *clustered, cleaning="lemmas")
     add("find-clusters", "find and save cluster centres of vectors", _find_clusters, _output_option)
 
@@ -231,7 +283,9 @@ def build_parser() -> ArgumentParser:
         ("stream-hourly", "track the feed's spam share per hour", monitoring.track_hourly_spam_rate),
     ):
         add(name, summary, _scoring_stream(job), *with_model, _pace_options)
-    add("stream-metrics", "track metrics on labelled vectors", _stream_metrics, *on_vectors, _pace_options)
+    add("compact", "publish the verdicts of stream-upsert as plain Parquet", _compact, _output_option)
+    tracked = (*on_vectors, _pace_options, _label_options)
+    add("stream-metrics", "track metrics on labelled vectors", _stream_metrics, *tracked)
     paced = (*from_text, _pace_options)
     add("stream-vectors", "embed arriving messages", _stream_vectors, *paced, _layout_option, cleaning="lemmas")
     labels = add("stream-labels", "label arriving messages by cluster", _stream_labels, *paced, cleaning="lemmas")
@@ -243,13 +297,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if getattr(options, "cleaning", "none") != "none" and not options.dictionaries:
+    if "lemmatize" in PRESETS[getattr(options, "cleaning", "none")] and not options.dictionaries:
         parser.error(f"--cleaning {options.cleaning} needs --dictionaries")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hamsieve").setLevel(logging.INFO)
     try:
         result = options.command(build_session(options.master), options)
-    except (FileNotFoundError, InvalidCheckpoint, FeatureMismatch) as refusal:
+    except (FileNotFoundError, FileExistsError, InvalidCheckpoint, FeatureMismatch) as refusal:
         raise SystemExit(f"hamsieve: {refusal}") from refusal
     if result is not None:
         result.show()

@@ -38,3 +38,9 @@ def verdict(prediction: Column, wording: tuple[str, str] = FILE_WORDING) -> Colu
 def verdict_line(prediction: Column, text: Column) -> Column:
     """The line of a verdict file: the verdict, a comma and a space, then the text as it is."""
     return F.concat(verdict(prediction), F.lit(", "), text)
+
+
+def parse_verdict_line(line: Column) -> tuple[Column, Column]:
+    """The prediction and the text of a ``verdict_line``."""
+    wording = F.substring_index(line, ", ", 1)
+    return F.array_position(F.lit(list(FILE_WORDING)), wording) - 1, F.substr(line, F.length(wording) + 3)

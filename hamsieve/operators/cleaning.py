@@ -20,7 +20,7 @@ FULL_CLEANING = (
     "remove_single_letters",
     "lemmatize",
 )
-PRESETS = {"none": (), "lemmas": LEMMAS_ONLY, "full": FULL_CLEANING}
+PRESETS = {"none": (), "lemmas": LEMMAS_ONLY, "basic": FULL_CLEANING[:-1], "full": FULL_CLEANING}
 
 TOKENIZERS = {"simple": text_functions.tokenize, "treebank": treebank.tokenize}
 
@@ -57,6 +57,10 @@ class Cleaner:
             if step not in _TEXT_STEPS and self._dictionaries[step] is None:
                 raise ValueError(f"cleaning step {step!r} needs its dictionary")
 
+    @property
+    def shuffles(self) -> bool:
+        return any(self._dictionaries[step].shuffles for step in self.steps if step not in _TEXT_STEPS)
+
     def clean(self, rows: DataFrame, text: str = "text", output: str = "cleaned") -> DataFrame:
         """Add the cleaned ``text`` as ``output``. Null stays null; a text with nothing left is empty."""
         rows = rows.withColumn(output, F.col(text))

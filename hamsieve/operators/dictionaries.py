@@ -11,11 +11,13 @@ from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve.arrays import list_lengths, not_null, to_lists
-from hamsieve.runtime import collect_if_small, cut_lineage
+from hamsieve.operators.joins import salted_left_join
+from hamsieve.runtime import collect_if_small, cut_lineage, names_table
 
 # Endings of regular English plurals and what replaces them in the singular.
 NOUN_ENDINGS = (
@@ -38,12 +40,12 @@ def look_up_by_join(
 
     ``combine`` gets an array of ``token, value`` structs in text order, with a null value for a token
     that has no entry. The array is null where ``tokens`` is. Tokens are regrouped by row rather than by
-    text, so a much repeated message makes no large group; common words are left to the skew join.
+    text, so a much repeated message makes no large group, and common words are salted.
     """
     keyed = cut_lineage(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}))
+    occurrences = keyed.select("_row", F.posexplode("_tokens").alias("position", "token"))
     finds = (
-        keyed.select("_row", F.posexplode("_tokens").alias("position", "token"))
-        .join(entries.hint("merge"), "token", "left")
+        salted_left_join(occurrences, entries, "token", spread_by="_row")
         .groupBy("_row")
         .agg(F.sort_array(F.collect_list(F.struct("position", "token", "value"))).alias("_finds"))
     )
@@ -59,6 +61,15 @@ class StopList:
         self._words = words.select(F.col("word").alias("token")).dropna()
         self._max_inlined_words = max_inlined_words
 
+    @classmethod
+    def english(cls, spark: SparkSession) -> StopList:
+        """The lower-case English function words that come with Spark."""
+        return cls(names_table(spark, "word", StopWordsRemover.loadDefaultStopWords("english")))
+
+    @property
+    def shuffles(self) -> bool:
+        return self._inlined is None
+
     @cached_property
     def _inlined(self) -> list[str] | None:
         words = collect_if_small(self._words, self._max_inlined_words)
@@ -114,6 +125,10 @@ class Lemmatizer:
         self._table = lemma_table(lexicon, exceptions)
         self._max_broadcast_forms = max_broadcast_forms
 
+    @property
+    def shuffles(self) -> bool:
+        return self._replace is None
+
     @cached_property
     def _replace(self) -> Callable[[Column], Column] | None:
         table = collect_if_small(self._table, self._max_broadcast_forms)

@@ -21,6 +21,7 @@ from hamsieve.arrays import count_per_list, list_lengths, not_null, slices, to_l
 from hamsieve.defaults import MAX_TOKENS, VECTOR_WIDTH
 from hamsieve.functions.text import TOKEN_PATTERN, lower, tokenize
 from hamsieve.operators.dictionaries import look_up_by_join
+from hamsieve.operators.joins import balanced_left_join
 from hamsieve.runtime import MAX_BROADCAST_BYTES, collect_if_small
 
 # Texts summed at a time; their running totals stay in the processor's cache.
@@ -28,9 +29,10 @@ _TEXTS_PER_STEP = 64
 
 
 class Encoder(Protocol):
-    """What the jobs need from a sentence encoder."""
+    """What the jobs need from a sentence encoder. Unless it ``shuffles``, rows keep their place and order."""
 
     width: int
+    shuffles: bool
 
     @property
     def settings(self) -> dict[str, Any]:
@@ -92,15 +94,15 @@ class TokenEncoder:
         self.max_tokens = max_tokens
         self._max_broadcast_tokens = max_broadcast_bytes // (4 * width)
 
-    @staticmethod
-    def method(width: int = VECTOR_WIDTH, max_tokens: int = MAX_TOKENS) -> dict[str, Any]:
-        """The settings that don't depend on the vocabulary."""
-        return {"kind": "tokens", "width": width, "max_tokens": max_tokens, "token_pattern": TOKEN_PATTERN}
-
     @cached_property
     def settings(self) -> dict[str, Any]:
         size, digest = self.vocabulary.agg(F.count("*"), F.bit_xor(F.xxhash64("token", "value"))).first()
-        return {**self.method(self.width, self.max_tokens), "vocabulary_size": size, "vocabulary_digest": digest}
+        method = {"kind": "tokens", "width": self.width, "max_tokens": self.max_tokens, "token_pattern": TOKEN_PATTERN}
+        return {**method, "vocabulary_size": size, "vocabulary_digest": digest}
+
+    @property
+    def shuffles(self) -> bool:
+        return self._whole_vocabulary is None
 
     def _broadcast(self, entries: pa.Table) -> Broadcast:
         return self.vocabulary.sparkSession.sparkContext.broadcast(_as_arrays(entries, self.width))
@@ -154,6 +156,8 @@ class HashingEncoder:
     It needs no model and works for any language, but it is lexical: synonyms get unrelated vectors.
     """
 
+    shuffles = False
+
     def __init__(self, width: int = VECTOR_WIDTH):
         self.width = width
 
@@ -192,8 +196,9 @@ def coverage(messages: DataFrame, encoder: TokenEncoder) -> DataFrame:
         F.slice("tokens", 1, encoder.max_tokens).alias("kept"),
     )
     occurrences = sized.select("corpus", "row_id", "n_tokens", F.posexplode_outer("kept").alias("at", "token"))
+    known = encoder.vocabulary.select("token", F.lit(True).alias("known"))
     per_message = (
-        occurrences.join(encoder.vocabulary.select("token", F.lit(True).alias("known")), "token", "left")
+        balanced_left_join(occurrences, known, "token", spread_by="row_id")
         .where(F.col("known").isNull() | (F.col("at") == 0))
         .groupBy("corpus", "row_id", "n_tokens")
         .agg(F.collect_list(F.when(F.col("known").isNull(), F.col("token"))).alias("unknown"))

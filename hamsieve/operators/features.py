@@ -30,6 +30,11 @@ class Featurizer:
             "encoder": self.encoder.settings,
         }
 
+    @property
+    def shuffles(self) -> bool:
+        """Whether a dictionary is so large that it is joined, which moves the rows."""
+        return self.cleaner.shuffles or self.encoder.shuffles
+
     def transform(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``cleaned`` and its ``embedding``."""
         return self.encoder.embed(self.cleaner.clean(rows, text), "cleaned")

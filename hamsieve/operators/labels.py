@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from hamsieve.defaults import LABELS, VECTOR_WIDTH
 from hamsieve.functions.vectors import all_finite
+from hamsieve.operators.joins import salted_left_join
 from hamsieve.operators.ranking import sorted_positions
 from hamsieve.runtime import collect_if_small, cut_lineage
 
 # The label and text columns of each input layout. A header that fits both has the first layout.
 LAYOUTS = {"mail": ("label", "text"), "sms": ("v1", "v2")}
 
-LABEL_CODES = {label: code for code, label in enumerate(LABELS)}
+# The names of class 0 and of class 1, the positive one.
+LabelNames = tuple[str, str]
+
+
+def label_codes(labels: LabelNames = LABELS) -> dict[str, int]:
+    if len(labels) != 2 or labels[0] == labels[1]:
+        raise ValueError(f"two different label names are needed, not {labels}")
+    return {label: code for code, label in enumerate(labels)}
 
 
 def select_label_text(corpus: DataFrame, layout: str) -> DataFrame:
@@ -25,13 +33,13 @@ def select_label_text(corpus: DataFrame, layout: str) -> DataFrame:
     )
 
 
-def label_code() -> Column:
-    """The class of ``label``: its position in ``LABELS``, or null for any other spelling.
+def label_code(labels: LabelNames = LABELS) -> Column:
+    """The class of ``label``: its position in ``labels``, or null for any other spelling.
 
     Jobs use these fixed codes rather than ``factorize``, so an export that starts with spam can't
     invert the verdicts.
     """
-    return F.nullif(F.array_position(F.lit(list(LABELS)), F.col("label")), F.lit(0)) - 1
+    return F.nullif(F.array_position(F.lit(list(labels)), F.col("label")), F.lit(0)) - 1
 
 
 def factorize(
@@ -39,54 +47,54 @@ def factorize(
 ) -> DataFrame:
     """Add ``label_id``: labels numbered from 0 by first appearance in ``order``, and -1 for null.
 
-    Few labels are broadcast. Very many are numbered on the cluster and joined, where the skew join
-    splits the common ones.
+    Few labels are broadcast. Very many are numbered on the cluster and joined, with the common ones
+    salted.
     """
     first_seen = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.min(order).alias("_first"))
     few = collect_if_small(first_seen, max_broadcast_labels)
     if few is None:
-        codes = sorted_positions(cut_lineage(first_seen), ["_first"], "label_id").hint("merge")
+        codes = sorted_positions(cut_lineage(first_seen), ["_first"], "label_id")
+        coded = salted_left_join(rows, codes, label, spread_by=order)
     else:
         numbered = few.sort_by("_first").append_column("label_id", [np.arange(len(few))])
-        codes = F.broadcast(rows.sparkSession.createDataFrame(numbered))
-    coded = rows.join(codes, label, "left")
+        coded = rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbered)), label, "left")
     return coded.select(*rows.columns, F.coalesce("label_id", F.lit(-1)).alias("label_id"))
 
 
-def message_fault() -> Column:
+def message_fault(labels: LabelNames = LABELS) -> Column:
     """Why a message can't be trained on: ``bad_label``, ``no_text``, or null if it can."""
-    return F.when(label_code().isNull(), "bad_label").when(F.col("text").isNull(), "no_text")
+    return F.when(label_code(labels).isNull(), "bad_label").when(F.col("text").isNull(), "no_text")
 
 
-def usable_messages(messages: DataFrame) -> DataFrame:
+def usable_messages(messages: DataFrame, labels: LabelNames = LABELS) -> DataFrame:
     """The messages with a text and a known label, with its class as ``label_id``."""
-    usable = messages.where(F.col("label").isin(*LABELS) & F.col("text").isNotNull())
-    return usable.withColumn("label_id", label_code())
+    usable = messages.where(F.col("label").isin(*labels) & F.col("text").isNotNull())
+    return usable.withColumn("label_id", label_code(labels))
 
 
-def unusable_messages(messages: DataFrame) -> DataFrame:
+def unusable_messages(messages: DataFrame, labels: LabelNames = LABELS) -> DataFrame:
     """The messages that ``usable_messages`` leaves out, with a ``reason``."""
-    return messages.withColumn("reason", message_fault()).where(F.col("reason").isNotNull())
+    return messages.withColumn("reason", message_fault(labels)).where(F.col("reason").isNotNull())
 
 
-def check_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+def check_examples(examples: DataFrame, width: int = VECTOR_WIDTH, labels: LabelNames = LABELS) -> DataFrame:
     """Cast ``embedding`` to 32 bits and add ``status``: the first fault that applies, or ``ok``."""
     status = (
         F.when(F.col("embedding").isNull(), "no_vector")
         .when(F.size("embedding") != width, "wrong_width")
         .when(~all_finite("embedding"), "not_finite")
-        .when(label_code().isNull(), "bad_label")
+        .when(label_code(labels).isNull(), "bad_label")
         .otherwise("ok")
     )
     return examples.withColumn("embedding", F.col("embedding").cast("array<float>")).withColumn("status", status)
 
 
-def usable_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+def usable_examples(examples: DataFrame, width: int = VECTOR_WIDTH, labels: LabelNames = LABELS) -> DataFrame:
     """The delivered vectors that can be trained on, with their class as ``label_id``."""
-    accepted = check_examples(examples, width).where(F.col("status") == "ok")
-    return accepted.drop("status").withColumn("label_id", label_code())
+    accepted = check_examples(examples, width, labels).where(F.col("status") == "ok")
+    return accepted.drop("status").withColumn("label_id", label_code(labels))
 
 
-def unusable_examples(examples: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+def unusable_examples(examples: DataFrame, width: int = VECTOR_WIDTH, labels: LabelNames = LABELS) -> DataFrame:
     """The rows that ``usable_examples`` leaves out, with their ``status``."""
-    return check_examples(examples, width).where(F.col("status") != "ok")
+    return check_examples(examples, width, labels).where(F.col("status") != "ok")

@@ -1,6 +1,6 @@
 """A sentence encoder backed by a pretrained transformer that has been exported to ONNX.
 
-The executors need the ``onnxruntime`` and ``tokenizers`` packages; nothing else in the library does.
+The executors need the ``onnxruntime`` and ``tokenizers`` packages.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hamsieve import storage
 from hamsieve.arrays import not_null, slices, to_vectors, unit_rows
 from hamsieve.defaults import MAX_TOKENS, VECTOR_WIDTH
+from hamsieve.runtime import work_dir
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -65,6 +66,8 @@ class TransformerEncoder:
     read a mounted folder in place, and fetch any other once.
     """
 
+    shuffles = False
+
     def __init__(
         self, spark: SparkSession, model_dir: str, width: int = VECTOR_WIDTH, max_tokens: int = MAX_TOKENS
     ):
@@ -76,6 +79,18 @@ class TransformerEncoder:
         if self._mounted_dir is None:
             spark.sparkContext.addFile(self._model_dir, recursive=True)
 
+    @classmethod
+    def from_table(cls, files: DataFrame) -> TransformerEncoder:
+        """The encoder whose two files are rows ``file_name, file_bytes``. They are put in the shared folder."""
+        spark = files.sparkSession
+        folder = work_dir(spark, "transformer")
+        for name in (MODEL_FILE, TOKENIZER_FILE):
+            found = files.where(F.col("file_name") == name).select("file_bytes").first()
+            if found is None:
+                raise FileNotFoundError(f"the table of transformer files has no {name}")
+            storage.write_bytes(spark, f"{folder}/{name}", bytes(found.file_bytes))
+        return cls(spark, folder)
+
     @cached_property
     def settings(self) -> dict[str, Any]:
         paths = [f"{self._model_dir}/{name}" for name in (MODEL_FILE, TOKENIZER_FILE)]

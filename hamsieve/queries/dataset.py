@@ -13,6 +13,7 @@ from hamsieve.operators.dictionaries import Lemmatizer, StopList
 from hamsieve.operators.encoders import TokenEncoder
 from hamsieve.operators.features import Featurizer
 from hamsieve.operators.labels import select_label_text
+from hamsieve.operators.transformer import TransformerEncoder
 from hamsieve.operators.vector_table import VectorTable
 from hamsieve.runtime import spread
 from hamsieve.sources.models import ModelSource
@@ -48,6 +49,10 @@ class Dataset:
     def encoder(self) -> TokenEncoder:
         return TokenEncoder(self.table("encoder_tokens"))
 
+    @cached_property
+    def transformer(self) -> TransformerEncoder:
+        return TransformerEncoder.from_table(self.table("transformer_files"))
+
     @cached_property
     def _lemmatizer(self) -> Lemmatizer:
         return Lemmatizer(self.table("noun_lexicon"), self.table("noun_exceptions"))

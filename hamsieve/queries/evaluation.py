@@ -101,7 +101,7 @@ SELECT *, {sql.METRICS} FROM (SELECT threshold_pct, {sql.CELL_COUNTS} FROM flagg
 def cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed classifier's metrics on the short messages with no cleaning, lemmas only and full cleaning."""
     data = Dataset(spark, data_dir)
-    cleaners = {name: data.cleaner(steps) for name, steps in PRESETS.items()}
+    cleaners = {name: data.cleaner(PRESETS[name]) for name in ("none", "lemmas", "full")}
     messages = spread(usable_messages(data.corpus("sms")))
     return reports.compare_cleanings(messages, cleaners, data.encoder, data.classifier(FEED_MODEL))
 

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsieve.operators.classifier import WEIGHTS_SCHEMA, validate_checkpoints
-from hamsieve.operators.encoders import TokenEncoder
 from hamsieve.queries.dataset import Dataset
 from hamsieve.runtime import local_table, work_dir
 from hamsieve.sources import models
@@ -38,9 +37,10 @@ VALID_CHECKPOINT_NAMES_SQL = f"SELECT model_name FROM ({CHECKPOINT_FAULTS_SQL})
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each valid checkpoint as a model of its own, check that it loads, and return the saved weights."""
-    features = {"encoder": TokenEncoder.method()}
+    data = Dataset(spark, data_dir)
+    features = data.featurizer().settings
     restored = [local_table(spark, [], WEIGHTS_SCHEMA)]
-    for classifier in models.valid_checkpoints(Dataset(spark, data_dir).table("model_weights")):
+    for classifier in models.valid_checkpoints(data.table("model_weights")):
         location = work_dir(spark, "model")
         models.save_and_reload(spark, classifier, location, features)
         restored.append(models.saved_weights(spark, location))

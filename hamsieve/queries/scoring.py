@@ -10,7 +10,7 @@ from hamsieve.plans import reports, scoring
 from hamsieve.queries import sql_fragments as sql
 from hamsieve.queries.dataset import FEED_MODEL, FILE_MODEL, Dataset
 from hamsieve.runtime import work_dir
-from hamsieve.sources.verdict_text import read_manifest
+from hamsieve.sources.verdict_text import read_manifest, read_verdict_text
 
 MANIFEST_STAMP = "20250317_080000"
 
@@ -55,14 +55,14 @@ SELECT row_id, {_LINE} AS line, ['This is not a spam', 'This is a spam'][predict
 FROM sms LEFT JOIN scores USING (text)"""
 
 
-def _score_files(data: Dataset, stamp: str | None) -> scoring.ScoredFiles:
+def _score_files(data: Dataset, stamp: str | None) -> str:
     model, output = data.model(FILE_MODEL), work_dir(data.spark, "verdicts")
     return scoring.score_files(data.spark, data.path("text_files"), model, output, data.featurizer(), stamp)
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the verdict text of all message files, and return its lines."""
-    return _score_files(Dataset(spark, data_dir), None).verdicts.drop("text")
+    """Write the verdict text of all message files, and return its lines as they were stored."""
+    return read_verdict_text(spark, _score_files(Dataset(spark, data_dir), None)).drop("text")
 
 
 VERDICT_LINES_SQL = f"""WITH {sql.LINES}, {sql.text_scores("lines", "'rev1'")}
@@ -71,7 +71,7 @@ SELECT file_id, line_no, prediction, {_LINE} AS line FROM lines JOIN scores USIN
 
 def verdict_text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the verdict text under a fixed stamp, and describe each file's output as it was stored."""
-    return read_manifest(spark, _score_files(Dataset(spark, data_dir), MANIFEST_STAMP).folder)
+    return read_manifest(spark, _score_files(Dataset(spark, data_dir), MANIFEST_STAMP))
 
 
 VERDICT_MANIFEST_SQL = f"""WITH outputs AS (

@@ -16,8 +16,8 @@ from hamsieve.runtime import local_table
 DAY = "received_day"
 
 _SCHEMA = (
-    "msg_id bigint, received_at timestamp_ntz, text string, "
-    f"model_name string, prediction bigint, previous_prediction bigint, {DAY} date"
+    "msg_id bigint, received_at timestamp_ntz, text string, model_name string, model_digest string, "
+    f"prediction bigint, previous_prediction bigint, {DAY} date"
 )
 
 

@@ -7,6 +7,8 @@ is complete, so an interrupted save can't be loaded and leaves the previous mode
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from collections.abc import Iterator, Sequence
 from typing import Any, NamedTuple
@@ -15,17 +17,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsieve import storage
-from hamsieve.defaults import VECTOR_WIDTH
+from hamsieve.defaults import LABELS, VECTOR_WIDTH
 from hamsieve.operators.classifier import Classifier, InvalidCheckpoint, validate_checkpoints
 from hamsieve.operators.features import Featurizer
-from hamsieve.operators.labels import LABEL_CODES
+from hamsieve.operators.labels import LabelNames, label_codes
 from hamsieve.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+_UNKNOWN_FEATURES = "the encoder and cleaning of %s are unknown; only its input width is checked"
+
 
 class FeatureMismatch(ValueError):
-    """A model was trained on vectors made in another way than those it is about to score."""
+    """A model was trained on other label codes, or on vectors made in another way, than it is to be used with."""
 
 
 def save_model(
@@ -34,6 +38,7 @@ def save_model(
     location: str,
     features: dict[str, Any],
     history: Sequence[NamedTuple] = (),
+    labels: LabelNames = LABELS,
 ) -> None:
     """Publish ``classifier`` as the next version at ``location``, with the settings of its ``features``."""
     if not np.isfinite(classifier.parameters).all():
@@ -41,7 +46,7 @@ def save_model(
     settings = {
         "name": classifier.name,
         "widths": classifier.widths,
-        "label_codes": LABEL_CODES,
+        "label_codes": label_codes(labels),
         "features": features,
         "history": [report._asdict() for report in history],
     }
@@ -60,19 +65,37 @@ def saved_weights(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _differences(saved: Any, given: Any, setting: str) -> Iterator[str]:
+    """Every setting that differs, also one that only either side has."""
     if isinstance(saved, dict) and isinstance(given, dict):
-        for key, value in saved.items():
-            yield from _differences(value, given.get(key), f"{setting}.{key}")
+        for key in saved | given:
+            yield from _differences(saved.get(key), given.get(key), f"{setting}.{key}")
     elif saved != given:
         yield f"{setting} was {saved!r} in training but is {given!r}"
 
 
-def load_model(spark: SparkSession, location: str, features: dict[str, Any] | None = None) -> Classifier:
-    """Load the current version at ``location``. Given ``features``, refuse it if a saved setting differs."""
-    version = storage.current_version(spark, location)
+def _feature_differences(saved: dict[str, Any], given: dict[str, Any], model: str) -> list[str]:
+    """Of a model trained on ready-made vectors only the width can be compared, so that gives a warning."""
+    if saved != given and saved.get("encoder", {}).keys() == {"width"}:
+        logger.warning(_UNKNOWN_FEATURES, model)
+        given = delivered_vectors(given["encoder"]["width"])
+    return list(_differences(saved, given, "features"))
+
+
+def _refuse(differences: Sequence[str], model: str) -> None:
+    if differences:
+        raise FeatureMismatch(f"{model} doesn't fit: {'; '.join(differences)}")
+
+
+def load_model(
+    spark: SparkSession, location: str, features: dict[str, Any] | None = None, labels: LabelNames | None = None
+) -> Classifier:
+    """Load the current version at ``location``. Refuse it if it differs from the given ``features`` or ``labels``."""
+    version, model = storage.current_version(spark, location), f"the model at {location}"
     settings = storage.read_json(spark, f"{version}/settings.json")
-    if features is not None and (differences := list(_differences(settings["features"], features, "features"))):
-        raise FeatureMismatch(f"the model at {location} doesn't fit: {'; '.join(differences)}")
+    if features is not None:
+        _refuse(_feature_differences(settings["features"], features, model), model)
+    if labels is not None:
+        _refuse(list(_differences(settings["label_codes"], label_codes(labels), "label_codes")), model)
     weights = read_table(spark, f"{version}/weights", "model_weights")
     return Classifier.from_table(weights, settings["name"], settings["widths"])
 
@@ -83,10 +106,11 @@ def save_and_reload(
     location: str,
     features: dict[str, Any],
     history: Sequence[NamedTuple] = (),
+    labels: LabelNames = LABELS,
 ) -> Classifier:
     """Save a classifier and return it as loaded from the files, after checking that no bit has changed."""
-    save_model(spark, classifier, location, features, history)
-    reloaded = load_model(spark, location, features)
+    save_model(spark, classifier, location, features, history, labels)
+    reloaded = load_model(spark, location, features, labels)
     if not np.array_equal(reloaded.parameters, classifier.parameters):
         raise OSError(f"model {classifier.name!r} came back changed from {location}")
     return reloaded
@@ -98,18 +122,37 @@ class ModelSource(NamedTuple):
     location: str
     checkpoint: str | None = None
 
-    def load(self, spark: SparkSession, featurizer: Featurizer | None = None) -> Classifier:
-        """Load and validate the classifier. A saved model must also fit ``featurizer``, if one is given."""
+    def load(
+        self, spark: SparkSession, featurizer: Featurizer | None = None, labels: LabelNames | None = None
+    ) -> Classifier:
+        """Load and validate the classifier. It must also fit ``featurizer`` and ``labels``, as far as is known."""
+        if self.checkpoint is None:
+            return load_model(spark, self.location, featurizer and featurizer.settings, labels)
+        if featurizer is not None:
+            model, given = f"checkpoint {self.checkpoint!r}", delivered_vectors(featurizer.encoder.width)
+            logger.warning(_UNKNOWN_FEATURES, model)
+            _refuse(_feature_differences(self.features(spark), given, model), model)
+        return Classifier.from_table(read_table(spark, self.location, "model_weights"), self.checkpoint)
+
+    def _settings(self, spark: SparkSession) -> dict[str, Any]:
         if self.checkpoint is not None:
-            return Classifier.from_table(read_table(spark, self.location, "model_weights"), self.checkpoint)
-        return load_model(spark, self.location, featurizer and featurizer.settings)
+            return {"features": delivered_vectors(VECTOR_WIDTH), "label_codes": label_codes()}
+        return storage.read_json(spark, f"{storage.current_version(spark, self.location)}/settings.json")
 
     def features(self, spark: SparkSession) -> dict[str, Any]:
         """What is known of how the model's training vectors were made."""
-        if self.checkpoint is not None:
-            return delivered_vectors(VECTOR_WIDTH)
-        version = storage.current_version(spark, self.location)
-        return storage.read_json(spark, f"{version}/settings.json")["features"]
+        return self._settings(spark)["features"]
+
+    def labels(self, spark: SparkSession) -> LabelNames:
+        """The names of the model's two classes."""
+        codes = self._settings(spark)["label_codes"]
+        return tuple(sorted(codes, key=codes.get))
+
+
+def model_digest(classifier: Classifier, featurizer: Featurizer) -> str:
+    """A digest of all that a verdict depends on besides the text: the weights and the feature settings."""
+    settings = json.dumps([classifier.widths, featurizer.settings], sort_keys=True)
+    return hashlib.sha256(settings.encode() + classifier.parameters.tobytes()).hexdigest()
 
 
 def valid_checkpoints(checkpoints: DataFrame) -> Iterator[Classifier]:

@@ -13,6 +13,8 @@ SCHEMAS = {
     "mail_corpus": "row_id bigint, label string, text string",
     "sms_corpus": "row_id bigint, v1 string, v2 string",
     "documents": "doc_id bigint, text string",
+    "labels": "doc_id bigint, quality int",
+    "transformer_files": "file_name string, file_bytes binary",
     "sentence_vectors": "example_id bigint, label string, embedding array<float>",
     "encoder_tokens": "token string, token_vector array<float>",
     "model_weights": WEIGHTS_SCHEMA,

@@ -12,17 +12,20 @@ from datetime import datetime
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsieve import storage
-from hamsieve.runtime import default_settings, task_count
+from hamsieve.functions.scores import parse_verdict_line
+from hamsieve.operators.joins import broadcast_if_small
+from hamsieve.runtime import cut_lineage, default_settings, task_count
+from hamsieve.sources.raw_files import number_rows
 from hamsieve.sources.text_files import LINE_KEYS
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 LINES_PER_PART = 250_000
 
-# The list of input files, which tells the names behind the ids. Spark's readers skip the folder.
+# The model's digest and the input files, with the names behind their ids. Spark's readers skip the folder.
 _INPUTS = "_inputs"
 
 # Left unset, Spark lists each of the many small folders in a task of its own.
@@ -40,16 +43,54 @@ def output_name(stamp: str | None = None) -> str:
     return f"output_{moment.strftime(STAMP_FORMAT)}"
 
 
+def in_ranges(lines: DataFrame) -> DataFrame:
+    """Rows ``file_id, line_no`` in consecutive ranges, so that even one large file keeps all tasks busy."""
+    return lines.repartitionByRange(task_count(lines.sparkSession, lines), *LINE_KEYS)
+
+
 def write_verdict_text(
-    verdicts: DataFrame, files: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
+    verdicts: DataFrame, files: DataFrame, folder: str, model_digest: str, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write rows ``file_id, line_no, line``. The folder appears whole or not at all."""
-    spark = verdicts.sparkSession
-    ranges = verdicts.select(*LINE_KEYS, "line").repartitionByRange(task_count(spark, verdicts), *LINE_KEYS)
-    in_order = ranges.sortWithinPartitions(*LINE_KEYS).drop("line_no")
+    """Write rows ``file_id, line_no, line`` that are ``in_ranges``. The folder appears whole or not at all."""
+    spark, lines = verdicts.sparkSession, verdicts.sortWithinPartitions(*LINE_KEYS).select("file_id", "line")
     with storage.staged(spark, folder) as path:
-        in_order.write.partitionBy("file_id").option("maxRecordsPerFile", lines_per_part).text(path)
-        files.select("file_id", "file_name").write.parquet(f"{path}/{_INPUTS}/files")
+        lines.write.partitionBy("file_id").option("maxRecordsPerFile", lines_per_part).text(path)
+        files.select("file_id", "file_name", "revision").write.parquet(f"{path}/{_INPUTS}/files")
+        storage.write_json(spark, f"{path}/{_INPUTS}/model.json", {"digest": model_digest})
+
+
+def _recorded_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("file_id bigint, file_name string, revision bigint").parquet(f"{folder}/{_INPUTS}/files")
+
+
+def require_same_run(files: DataFrame, folder: str, model_digest: str) -> None:
+    """Refuse an existing output that was made by another model or from other files."""
+    spark = files.sparkSession
+    if storage.read_json(spark, f"{folder}/{_INPUTS}/model.json")["digest"] != model_digest:
+        raise FileExistsError(f"{folder} holds the verdicts of another model; choose a new stamp")
+    recorded = _recorded_files(spark, folder)
+    if not recorded.unionByName(files).groupBy("file_id", "revision").count().where("count <> 2").isEmpty():
+        raise FileExistsError(f"{folder} holds the verdicts on other input files; choose a new stamp")
+
+
+def _part_fields() -> list[Column]:
+    """For the rows of a scan of parts: the input's id, and the two numbers that order its parts."""
+    return [F.regexp_extract("_metadata.file_path", _PART_PATH, group).cast("long") for group in (1, 2, 3)]
+
+
+def _scan_parts(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
+    with default_settings(spark, {_LISTING_TASKS: task_count(spark)}):
+        return spark.read.load(folder, file_format, recursiveFileLookup=True, **options)
+
+
+def read_verdict_text(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id, line_no, text, prediction, line`` of the verdicts as they are stored."""
+    file_id, task, part = _part_fields()
+    split = F.struct(task.alias("task"), part.alias("part"), "_metadata.file_block_start")
+    scan = _scan_parts(spark, folder, "text", lineSep="\n")
+    lines = number_rows(scan.select(file_id.alias("file_id"), split.alias("split"), F.col("value").alias("line")))
+    prediction, text = parse_verdict_line(F.col("line"))
+    return lines.select(*LINE_KEYS, text.alias("text"), prediction.alias("prediction"), "line")
 
 
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,20 +109,32 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """For each input file, the line count, size and SHA-256 of its output as it is stored."""
-    file_id, *place = (F.regexp_extract("path", _PART_PATH, group).cast("long") for group in (1, 2, 3))
-    with default_settings(spark, {_LISTING_TASKS: task_count(spark)}):
-        parts = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    """For each input file, the line count, size and SHA-256 of its output as it is stored.
+
+    An output in one part is digested where it is read. A digest can't be computed in pieces, so the parts of
+    the few others are streamed through one task each.
+    """
+    file_id, task, part = _part_fields()
+    scan = _scan_parts(spark, folder, "binaryFile")
+    parts = scan.select(file_id.alias("file_id"), F.struct(task, part).alias("place"), "content")
+    in_parts = broadcast_if_small(cut_lineage(parts.groupBy("file_id").count().where("count > 1").select("file_id")))
+    whole = parts.join(in_parts, "file_id", "left_anti").select(
+        "file_id",
+        F.regexp_count(F.col("content").cast("string"), F.lit("\n")),
+        F.length("content"),
+        F.sha2("content", 256),
+    )
     digests = (
-        parts.withColumn("file_id", file_id)
+        parts.join(in_parts, "file_id", "left_semi")
         .repartition("file_id")
-        .sortWithinPartitions("file_id", *place)
+        .sortWithinPartitions("file_id", "place")
         .select("file_id", "content")
         .mapInArrow(_digest_parts, "file_id bigint, n_lines bigint, n_bytes bigint, sha256 string")
+        .union(whole)
     )
-    files = spark.read.schema("file_id bigint").parquet(f"{folder}/{_INPUTS}/files")
     return (
-        files.withColumn("output_name", F.lit(folder.rpartition("/")[2]))
+        _recorded_files(spark, folder)
+        .select("file_id", F.lit(folder.rpartition("/")[2]).alias("output_name"))
         .join(digests.hint("merge"), "file_id", "left")
         .fillna({"n_lines": 0, "n_bytes": 0, "sha256": hashlib.sha256().hexdigest()})
     )

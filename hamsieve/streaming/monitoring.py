@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsieve.defaults import LABELS
 from hamsieve.operators.classifier import score_with_each
 from hamsieve.operators.evaluation import cell_counts, with_metrics, zero_filled
 from hamsieve.operators.features import Featurizer
-from hamsieve.operators.labels import label_code
+from hamsieve.operators.labels import LabelNames, label_code
 from hamsieve.runtime import local_table, names_table
 from hamsieve.sources.models import ModelSource
 from hamsieve.streaming.micro_batches import Pace, run_batches, stream_table
@@ -28,12 +29,13 @@ def track_metrics(
     models: Sequence[ModelSource],
     output_location: str,
     pace: Pace = Pace(),
+    labels: LabelNames = LABELS,
 ) -> DataFrame:
     """Keep each model's confusion counts and metrics over all labelled vectors that have arrived.
 
     The counts are the stream's state. Damaged vectors and unknown labels count as ``n_skipped``.
     """
-    classifiers = [model.load(spark) for model in models]
+    classifiers = [model.load(spark, labels=labels) for model in models]
     names = names_table(spark, "model_name", (classifier.name for classifier in classifiers))
     metrics = LatestTable(spark, output_location, _METRICS)
 
@@ -41,7 +43,7 @@ def track_metrics(
         metrics.add(with_metrics(zero_filled(counts, names)), batch_id)
 
     examples = stream_table(spark, examples_location, "sentence_vectors", pace)
-    scored = score_with_each(examples.select(label_code().alias("label_id"), "embedding"), classifiers)
+    scored = score_with_each(examples.select(label_code(labels).alias("label_id"), "embedding"), classifiers)
     n_skipped = F.count_if(F.col("label_id").isNull() | F.col("prediction").isNull()).alias("n_skipped")
     running_counts = scored.groupBy("model_name").agg(n_skipped, *cell_counts())
     run_batches(running_counts, process, output_location, pace, output_mode="complete")

@@ -62,7 +62,7 @@ def test_unreleased_checkpoints_are_refused(small, name):
         small.classifier(name)
 
 
-def test_a_model_loads_only_for_the_features_it_was_trained_on(spark, small, tmp_path):
+def test_a_model_loads_only_for_the_features_it_was_trained_on(spark, small, tmp_path, caplog):
     classifier, source = small.classifier("rev1"), ModelSource(str(tmp_path))
     save_model(spark, classifier, source.location, small.featurizer().settings)
     assert np.array_equal(source.load(spark, small.featurizer()).parameters, classifier.parameters)
@@ -70,9 +70,15 @@ def test_a_model_loads_only_for_the_features_it_was_trained_on(spark, small, tmp
         source.load(spark, small.featurizer("lemmas"))
     with pytest.raises(FeatureMismatch, match="encoder.kind"):
         source.load(spark, Featurizer(HashingEncoder()))
+    with pytest.raises(FeatureMismatch, match="label_codes.ham was 0"):
+        source.load(spark, labels=("spam", "ham"))
+
+    save_model(spark, classifier, source.location, {"encoder": small.encoder.settings})
+    with pytest.raises(FeatureMismatch, match="cleaning was None"):
+        source.load(spark, small.featurizer("lemmas"))
 
     save_model(spark, classifier, source.location, delivered_vectors(768))
-    assert source.load(spark, Featurizer(HashingEncoder())).name == "rev1"
+    assert source.load(spark, Featurizer(HashingEncoder())).name == "rev1" and "are unknown" in caplog.text
     with pytest.raises(FeatureMismatch, match="encoder.width"):
         source.load(spark, Featurizer(HashingEncoder(384)))
 

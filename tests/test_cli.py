@@ -20,13 +20,17 @@ def run(spark, small_dir, tmp_path, capsys):
     return run_command
 
 
-def test_train_on_raw_csv_then_score_a_raw_file(run, tmp_path):
+@pytest.mark.parametrize("ham, spam", [("ham", "spam"), ("0", "1")])
+def test_train_on_raw_csv_then_score_a_raw_file(run, tmp_path, ham, spam):
+    options = "" if ham == "ham" else f"--negative-label {ham} --positive-label {spam}"
     # Made-up messages. The export starts with spam, which must not invert the verdicts.
-    records = "".join(f"spam,win a free £{i} prize\nham,see you at dinner {i}\nham,notes {i}\n" for i in range(40))
+    triples = (f"{spam},win a free £{i} prize\n{ham},see you at dinner {i}\n{ham},notes {i}\n" for i in range(40))
+    records = "".join(triples)
     (tmp_path / "export.csv").write_bytes(f"label,text\n{records}".encode("latin-1"))
     (tmp_path / "new.txt").write_text("a free prize\nsee you at dinner\n")
 
-    assert "100" in run("train --input {tmp}/export.csv --output {tmp}/model --hashing --epochs 4 --split-first")
+    train = "train --input {tmp}/export.csv --output {tmp}/model --hashing --epochs 4 --split-first "
+    assert "100" in run(train + options)
     assert "output_" in run("score --input {tmp}/new.txt --model {tmp}/model --output {tmp}/out --hashing")
     written = "".join(part.read_text() for part in sorted(tmp_path.glob("out/*/file_id=*/part-*")))
     assert written == "spam, a free prize\nnot spam, see you at dinner\n"
@@ -44,6 +48,12 @@ def test_train_on_raw_csv_then_score_a_raw_file(run, tmp_path):
         ("label-lines --input {data}/text_files.parquet --output {tmp} --hashing --cleaning none", "cluster"),
         ("stream-score --input {data}/message_feed.parquet --output {tmp} RELEASED ENCODER", "This is not a spam"),
         ("stream-metrics --input {data}/sentence_vectors.parquet --output {tmp} RELEASED", "rev2"),
+        ("stream-vectors --input {data}/mail_corpus.parquet --output {tmp} --hashing --cleaning basic", "cleaned"),
+        (
+            "train-and-label --input {data}/mail_corpus.parquet --key row_id --output {tmp} --epochs 1"
+            " --transformer {data}/transformer_files.parquet",
+            "accuracy_pct",
+        ),
         ("stream-vectors --input {data}/mail_corpus.parquet --output {tmp} ENCODER", "embedding"),
     ],
     ids=lambda value: value.split()[0],
@@ -65,6 +75,11 @@ def test_vectors_to_clusters_to_labelled_feed(run):
     assert "cluster" in shown
 
 
+def test_upserted_verdicts_to_plain_parquet(run):
+    run("stream-upsert --input {data}/message_feed.parquet --output {tmp}/current RELEASED ENCODER")
+    assert "deliveries" in run("compact --input {tmp}/current --output {tmp}/plain")
+
+
 def test_cleaning_without_dictionaries_is_a_usage_error(run):
     with pytest.raises(SystemExit):
         run("label --input {tmp} --output {tmp} --hashing")

@@ -1,14 +1,15 @@
-"""The token and hashing encoders."""
+"""The token, hashing and transformer encoders."""
 
 from __future__ import annotations
 
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from hamsieve.operators.encoders import HashingEncoder, TokenEncoder
-from hamsieve.operators.transformer import pooled_states
+from hamsieve.operators.transformer import TransformerEncoder, pooled_states
 from hamsieve.runtime import local_table
 from tests.sample_tables import TEXTS
 
@@ -77,3 +78,23 @@ def test_transformer_states_are_pooled_without_the_padding():
     )
     pooled = pooled_states(tokenizer, model, ["east north north", "east", ""])
     np.testing.assert_allclose(pooled, [[0.6, 0.8], [1, 0], [0, 0]])
+
+
+def test_transformer_vectors_equal_those_of_each_text_alone(spark, small):
+    onnxruntime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
+    files = dict(zip(*pq.read_table(small.path("transformer_files")).to_pydict().values()))
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+    model = onnxruntime.InferenceSession(files["model.onnx"])
+    for text, vector in zip(TEXTS, embed(spark, small.transformer, TEXTS), strict=True):
+        if text is None:
+            assert vector is None
+            continue
+        ids = np.array([tokenizer.encode(text).ids])
+        mean = model.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})[0][0].mean(axis=0)
+        np.testing.assert_allclose(vector, mean / np.linalg.norm(mean), atol=1e-5)
+    assert set(small.transformer.settings["sha256"]) == set(files)
+
+
+def test_a_transformer_needs_both_its_files(small):
+    with pytest.raises(FileNotFoundError, match="tokenizer.json"):
+        TransformerEncoder.from_table(small.table("transformer_files").where("file_name = 'model.onnx'"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hamsieve.operators.labels import factorize, usable_messages
 from hamsieve.operators.ranking import sorted_positions
-from hamsieve.operators.sampling import epoch_batches, hold_out, oversample
+from hamsieve.operators.sampling import balanced_runs, epoch_batches, expand_copies, hold_out, oversample
 from hamsieve.queries import sampling as queries
 from hamsieve.queries.dataset import Dataset
 from hamsieve.runtime import local_table
@@ -70,6 +70,11 @@ def test_copies_of_one_row_are_spread_over_the_tasks(spark):
     assert copies.groupBy("task").count().toPandas()["count"].max() < 20_000
 
 
+def test_costly_columns_are_computed_once_per_row_and_not_per_copy(spark):
+    runs = balanced_runs(labelled(spark, ["ham"] * 900 + ["spam"] * 100), ["id"])
+    assert (runs.count(), expand_copies(runs).count()) == (1000, 1800)
+
+
 def test_batches_are_full_but_for_the_last_and_change_every_epoch(spark):
     dealt = epoch_batches(spark.range(2022), ["id"], epochs=3).toPandas()
     batches = dealt.pivot(index="id", columns="epoch").to_numpy()

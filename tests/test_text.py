@@ -144,3 +144,9 @@ def test_cleaning_can_use_treebank_tokens(spark):
 def test_impossible_cleaning_is_refused(arguments):
     with pytest.raises(ValueError):
         Cleaner(**arguments)
+
+
+def test_the_english_stop_list_needs_no_table(spark):
+    cleaner = Cleaner(["remove_stopwords"], StopList.english(spark))
+    texts = ["The prize is yours, so you can claim it now!", "i will not be", None]
+    assert cleaned(spark, cleaner, texts) == ["The prize , claim !", "", None]
