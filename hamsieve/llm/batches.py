@@ -8,8 +8,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from hamsieve.arrays import list_lengths
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 * 2**20
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send Python workers smaller batches than Spark's default, unless the session has chosen a size.
+
+    A batch is held by the JVM, outside its heap, and several times over by the worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back, which a reused worker would otherwise keep while it waits."""
+    pa.default_memory_pool().release_unused()
 
 
 def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -39,7 +54,7 @@ def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray
 
 def concatenate_runs(lists: pa.ListArray, lengths: np.ndarray) -> pa.ListArray:
     """One list for each consecutive run of ``lists``."""
-    return lists_of(lists.flatten(), sum_per_run(list_lengths(lists), lengths))
+    return lists_of(lists.flatten(), np.diff(lists.offsets.to_numpy()[offsets_of(lengths)]))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

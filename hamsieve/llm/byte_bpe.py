@@ -33,14 +33,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from hamsieve.arrays import list_lengths, not_null
-from hamsieve.llm.batches import concatenate_runs, lists_of, offsets_of, text_slices, utf8_bytes, weighted_slices
+from hamsieve.llm.batches import (
+    bound_arrow_batches,
+    concatenate_runs,
+    lists_of,
+    offsets_of,
+    release_memory,
+    text_slices,
+    utf8_bytes,
+    weighted_slices,
+)
 from hamsieve.llm.expressions import text_or_empty
 from hamsieve.runtime import collect_if_small, local_table, task_count
 
 # Contractions, then letters, digits or other marks with one optional space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 12 * 2**20
+BLOCK_BYTES = 16 * 2**20
 
 # By default there is a hash bucket per task, up to this many. More would leave a parcel only a few words.
 DEFAULT_MAX_BUCKETS = 8192
@@ -54,19 +63,29 @@ _DECODE_TOKENS = 2**20
 
 # ``values`` are runs of the given ``lengths``: the bytes of words, later their ids, or the slots of texts.
 # Only the parcel with a block's positions has a negative bucket, and the columns from ``asked`` on.
-_PARCEL = "block bigint, bucket bigint, lengths binary, values binary, asked binary"
+_PARCEL = "block bigint, bucket bigint, lengths array<binary>, values array<binary>, asked array<binary>"
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers, compressed with their bytes of equal significance together."""
-    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
-    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+def _pack(numbers: np.ndarray) -> list[bytes]:
+    """Non-negative integers as digits of seven bits, with the digits of equal significance compressed together.
+
+    The eighth bit says that a number has another digit.
+    """
+    planes = []
+    while len(numbers):
+        longer = numbers > 0x7F
+        planes.append(zstandard.compress(((numbers & 0x7F).astype(np.uint8) | (longer.view(np.uint8) << 7)).data, 1))
+        numbers = numbers[longer] >> 7
+    return planes
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.frombuffer(planes.T.tobytes(), f"<u{packed[0]}").astype(np.int32)
+def _unpack(planes: list[bytes]) -> np.ndarray:
+    numbers = np.empty(0, np.int32)
+    for plane in reversed(planes):
+        digits = np.frombuffer(zstandard.decompress(plane), np.uint8)
+        numbers, higher = (digits & 0x7F).astype(np.int32), numbers
+        numbers[digits > 0x7F] |= higher << 7
+    return numbers
 
 
 def _explode(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -103,6 +122,7 @@ def _words_of(parcel: dict) -> list[str]:
 
 def _reassemble(parcels: pa.Table) -> pa.Table:
     """The keys and ids of a block's texts, from its positions and the answers of all buckets."""
+    release_memory()
     parcels = parcels.sort_by("bucket")
     (words_per_text, *id_counts), (slots, *ids) = (map(_unpack, parcels[c].to_pylist()) for c in ("lengths", "values"))
     asked, nothing = _unpack(parcels["asked"][0].as_py()), np.empty(0, np.int32)
@@ -133,6 +153,7 @@ def encode(
     Other columns are ignored.
     """
     spark = docs.sparkSession
+    bound_arrow_batches(spark)
     texts = docs.select(F.struct(*keys).alias("keys"), text_or_empty("text").alias("text"))
     n_tasks = task_count(spark, texts)
     n_buckets = buckets or min(n_tasks, DEFAULT_MAX_BUCKETS)
@@ -147,6 +168,7 @@ def encode(
             for rows in text_slices(batch["text"], block_bytes):
                 parcels = _parcels(next(blocks), batch[rows], splitter, n_buckets)
                 yield pa.RecordBatch.from_pylist(list(parcels), parcel_schema)
+                release_memory()
 
     def encode_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=shared_ranks.value, special_tokens={})
@@ -182,6 +204,7 @@ def decode(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
     table = collect_if_small(tokens.select(F.col("token_id").cast("int"), "token_bytes"), MAX_TOKENS)
     if table is None:
         raise ValueError(f"the token table is too large to broadcast; it may have up to {MAX_TOKENS} rows")
+    bound_arrow_batches(encoded.sparkSession)
     shared_table = encoded.sparkSession.sparkContext.broadcast(table.drop_null())
     rows = encoded.drop("decoded")
 
@@ -192,5 +215,6 @@ def decode(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
                 ids = batch["ids"][part]
                 pieces = lists_of(token_bytes.take(pc.index_in(ids.flatten(), token_ids)), list_lengths(ids))
                 yield batch[part].append_column("decoded", pc.if_else(not_null(ids), pc.binary_join(pieces, b""), None))
+            release_memory()
 
     return rows.mapInArrow(join_bytes, StructType(list(rows.schema)).add("decoded", "binary"))
