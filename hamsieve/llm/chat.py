@@ -44,9 +44,9 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     its events name. Null texts are empty, and events of a null or unknown kind are ignored. A null id or turn
     is a value like any other, ordered last. An empty log gives no rows, and other columns are ignored.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    part, text = F.floor(F.col("turn") / turns_per_part).alias("part"), text_or_empty("text").alias("text")
     known = events.where(F.col("kind").isin("delta", *_REPLACING_KINDS))
-    log = known.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", text_or_empty("text").alias("text"))
+    log = known.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", text)
 
     message = ("conv_id", "part", "turn", "message_id")
     is_delta = F.col("kind") == "delta"

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamsieve.arrays import slices, unit_rows
@@ -35,6 +35,8 @@ _KMEANS_ROUNDS = 8
 # Texts are compared with those whose number of letters has the same bit length.
 _LENGTH_BANDS = 33
 
+_VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "band": pa.int32()})
+
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
@@ -165,10 +167,9 @@ class LanguageModel:
         judged = docs.select(F.struct("*").dropFields(*results).alias("row"), self._judge(docs).alias("verdict"))
         return judged.select("row.*", *(f"verdict.{name}" for name in results))
 
-    def _judge(self, docs: DataFrame):
+    def _judge(self, docs: DataFrame) -> Column:
         settings, languages = self.settings, self.languages
         arrays = docs.sparkSession.sparkContext.broadcast((self.idf, self.centroids, self.owners, self.usual_cosines))
-        verdict = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_(), "band": pa.int32()})
 
         def judge(text: str) -> tuple[str, float, bool, int]:
             idf, centroids, owners, usual_cosines = arrays.value
@@ -183,7 +184,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean, band int")
         def nearest_centroid(texts: pa.Array) -> pa.Array:
-            return pa.array([judge(text.as_py()) for text in texts], verdict)
+            return pa.array([judge(text.as_py()) for text in texts], _VERDICT)
 
         # Otherwise a filter on one field of the verdict would be pushed down and compute it a second time.
         return nearest_centroid.asNondeterministic()(text_or_empty("text"))

@@ -11,7 +11,6 @@ all rows, and the fewest visits that find enough of their true neighbours are us
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -138,7 +137,8 @@ class LearnedIndex:
 
         hits = self.rows.mapInArrow(brute_force, "query_id bigint, vec_id bigint, score double")
         k_per_sampled_query = F.broadcast(tiled_search.best_per_query(hits, k))
-        truth = self.rows.join(k_per_sampled_query, F.col("id") == F.col("vec_id")).select("query_id", "group").toArrow()
+        true_neighbours = self.rows.join(k_per_sampled_query, F.col("id") == F.col("vec_id"))
+        truth = true_neighbours.select("query_id", "id", "group").distinct().toArrow()
         if not truth.num_rows:
             return np.ones(self.n_partitions)
         visit_no = np.argsort(self.router.ranking(unit_rows(sample.matrix)))

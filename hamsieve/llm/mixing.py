@@ -103,7 +103,8 @@ def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
     up_to_shard = contested.withColumn("won", won).groupBy("source", "shard").agg(seats.alias("seats"))
 
     before = F.lag("seats", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
-    return up_to_shard.select("shard", "source", before.alias("first_block"), (F.col("seats") - before).alias("n_blocks"))
+    quota = F.col("seats") - before
+    return up_to_shard.select("shard", "source", before.alias("first_block"), quota.alias("n_blocks"))
 
 
 def _source_key() -> Column:
@@ -157,9 +158,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
     """
     ticket = lottery("mix-order", recipe.seed, "doc_id")
     size = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    row = F.struct("*").dropFields("size", "source_size", "target", "taken", "pieces")
-    bucket = ticket_bucket(docs, ticket)
-    rows = docs.select(row.alias("row"), _source_key(), bucket.alias("bucket"), ticket.alias("ticket"), size.alias("size"))
+    row = F.struct("*").dropFields("size", "source_size", "target", "taken", "pieces").alias("row")
+    bucket = ticket_bucket(docs, ticket).alias("bucket")
+    rows = docs.select(row, _source_key(), bucket, ticket.alias("ticket"), size.alias("size"))
 
     buckets = cut_lineage(rows.groupBy("key", "bucket").agg(F.sum("size").alias("bucket_size")))
     sources = buckets.groupBy(F.col("key.source").alias("source")).agg(F.sum("bucket_size").alias("source_size"))

@@ -42,8 +42,10 @@ class CharacterClass:
     min_bits: float
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -146,7 +148,8 @@ def _random_ranges(run: Column, characters: CharacterClass) -> Column:
 
         ranges, last = before["ranges"], F.try_element_at(before["ranges"], F.lit(-1))
         widened = F.array_append(F.slice(ranges, 1, F.size(ranges) - 1), _range(last["start"], end))
-        covered = F.when(last["end"] >= end - width, widened).otherwise(F.array_append(ranges, _range(end - width, end)))
+        extended = F.array_append(ranges, _range(end - width, end))
+        covered = F.when(last["end"] >= end - width, widened).otherwise(extended)
         return state(counts, load, F.when((end >= width) & (load <= max_load), covered).otherwise(ranges))
 
     def moves_over(symbols: Column) -> Column:

@@ -58,7 +58,8 @@ def read_word_pieces(path: str) -> WordPieces:
         continuing, initial = _by_prefix(list(model["vocab"]), model["continuing_subword_prefix"])
     else:
         model = sentencepiece.SentencePieceProcessor(model_proto=read_file(path))
-        ordinary = (i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+        special_kinds = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (i for i in range(len(model)) if not any(is_kind(i) for is_kind in special_kinds))
         initial, continuing = _by_prefix([model.id_to_piece(i) for i in ordinary], _SENTENCEPIECE_WORD_START)
     return WordPieces(initial, continuing)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hamsieve.llm.mixing import Recipe, apportion, mix_sources, repeating_weights, source_targets, whole_documents
 from hamsieve.runtime import local_table
+from tests.llm import plain
 from tests.llm.samples import runs_python
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -23,16 +24,6 @@ ROWS = [
 ]
 
 
-def reshared(sizes: dict, weights: dict, total: float) -> dict:
-    full = {}
-    while True:
-        rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (total - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
-        if not (over := {source: 2 * sizes[source] for source in rest if shares[source] > 2 * sizes[source]}):
-            return full | shares
-        full |= over
-
-
 @pytest.fixture(scope="module")
 def mixed(spark):
     docs = local_table(spark, ROWS, SCHEMA).withColumns({name: F.lit("x") for name in ("size", "key", "bucket", "row")})
@@ -64,7 +55,7 @@ def test_each_source_gives_its_target_and_each_shard_its_share(mixed):
         taken[row.source] += row.taken
         for piece in row.pieces:
             by_shard[row.source, piece.shard] += piece.end - piece.start
-    targets = reshared(sizes, {"B": 3, "a": 1, "hot": 2, "silent": 3, "é": 1, None: 2}, 1.5 * sizes.total())
+    targets = plain.reshared(sizes, {"B": 3, "a": 1, "hot": 2, "silent": 3, "é": 1, None: 2}, 1.5 * sizes.total())
 
     assert len(rows) == len(ROWS) and not runs_python(mixed)
     assert all((row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source])) for row in rows)

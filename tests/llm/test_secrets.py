@@ -4,24 +4,17 @@ from __future__ import annotations
 
 import math
 import random
-import re
 import string
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from hamsieve.llm.secrets import CHARACTER_CLASSES, find_secrets, redact
+from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, runs_python
 
 HEX = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
 RANDOM_KEY = "q7Zp2Lx9Vb4Nc8Rt1Yw6Hs3Kd5Mf0Gj"
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
-
-
-def pattern_spans(text: str) -> list[tuple]:
-    spans = [("assign", *match.span(2)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
-    spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
-    return spans + [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
 
 
 def entropy_spans(text: str) -> list[tuple]:
@@ -44,7 +37,8 @@ def found_in(spark, texts, **options) -> list[list[tuple]]:
 
 def test_spans_equal_those_of_plain_matching_and_recounted_windows(spark):
     draw = random.Random(1)
-    parts = ["token", "API_KEY", "PassWord", "ſecret", ":", " = ", '"', " ", "\n", "😀é", "abc", "AKIA", "A" * 16, "0" * 30]
+    parts = ["token", "API_KEY", "PassWord", "ſecret", ":", " = ", '"', " ", "\n", "😀é"]
+    parts += ["abc", "AKIA", "A" * 16, "0" * 30]
 
     def random_run() -> str:
         alphabet = draw.choice([string.hexdigits[:16], *(kind.alphabet for kind in CHARACTER_CLASSES)])
@@ -52,7 +46,8 @@ def test_spans_equal_those_of_plain_matching_and_recounted_windows(spark):
 
     texts = ["".join(draw.choice([*parts, random_run(), random_run()]) for _ in range(25)) for _ in range(150)]
     texts += [*ODD_TEXTS, "token: token: abcdefgh", f"😀 secret='{HEX}'", f"{RANDOM_KEY}{'a' * 60}{RANDOM_KEY}"]
-    expected = [sorted(pattern_spans(text or "") + entropy_spans(text or ""), key=lambda span: span[1]) for text in texts]
+    by_kind = (plain.pattern_spans(text or "") + entropy_spans(text or "") for text in texts)
+    expected = [sorted(spans, key=lambda span: span[1]) for spans in by_kind]
     assert found_in(spark, texts, allow_list=()) == expected
     assert len({span[0] for spans in expected for span in spans}) == 6
 
@@ -75,13 +70,14 @@ def test_the_allow_list_spares_harmless_strings_but_no_pattern_match(spark):
 def test_very_long_texts_and_candidates_are_searched_to_the_end(spark):
     many, long_run, words = "é token=abcdef " * 20_000, "aB1" * 10_000 + RANDOM_KEY, "Word_" * 50_000
     found = found_in(spark, [many, long_run, words])
-    assert found[0] == pattern_spans(many) and [span[2] for span in found[1]] == [len(long_run)] and not found[2]
+    assert found[0] == plain.pattern_spans(many) and [span[2] for span in found[1]] == [len(long_run)] and not found[2]
 
 
 def test_redaction_hides_overlapping_spans_once(spark):
     texts = [f'😀 token = "{HEX}" and {RANDOM_KEY} é', HEX, "clean", "", None]
     masked = find_secrets(documents(spark, texts)).select("doc_id", redact(F.col("text"), F.col("secrets")))
-    assert [row[1] for row in sorted(masked.collect())] == ['😀 token = "[SECRET]" and [SECRET] é', "[SECRET]", *texts[2:]]
+    expected = ['😀 token = "[SECRET]" and [SECRET] é', "[SECRET]", *texts[2:]]
+    assert [row[1] for row in sorted(masked.collect())] == expected
     assert not runs_python(masked) and "Exchange" not in plan_of(masked)
 
 

@@ -69,7 +69,7 @@ def test_word_piece_files_are_read_and_other_kinds_refused(tmp_path):
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
-    docs = documents(spark, ["ab c"]).withColumns({name: F.lit("kept") for name in ("N_Tokens", "row", "counts", "a.b")})
+    docs = documents(spark, ["ab c"]).withColumns(dict.fromkeys(("N_Tokens", "row", "counts", "a.b"), F.lit("kept")))
     rows = count_tokens(docs.union(docs), SMALL).collect()
     assert [tuple(row) for row in rows] == [(0, "ab c", "kept", "kept", "kept", 2, 3, 1)] * 2
     assert count_tokens(documents(spark, []), SMALL).collect() == []

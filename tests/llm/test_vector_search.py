@@ -11,20 +11,12 @@ from hamsieve.llm.graph_partitions import Router, balanced_parts, neighbour_grap
 from hamsieve.llm.inner_products import quantize, top_inner_products
 from hamsieve.llm.learned_index import LearnedIndex, Settings
 from hamsieve.runtime import local_table
+from tests.llm import plain
 from tests.llm.samples import EMBEDDINGS
 
 DAMAGED = [(9000, None), (9050, [1.0, None]), (9100, [math.nan, 1.0]), (9150, [math.inf, 1.0]), (None, [1.0, 1.0])]
 
 
-def brute_force(scores: np.ndarray, query_ids, k: int = 5) -> list[tuple]:
-    """``query_id, rank, vec_id, score`` from the full matrix of scores, whose positions are the ids."""
-    return [
-        (query, rank, other, scores[query, other])
-        for query in query_ids
-        for rank, other in enumerate([i for i in np.argsort(-scores[query], kind="stable") if i != query][:k], 1)
-    ]
-
-
 def clustered(n_rows: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     centres = random.normal(size=(12, 16))
@@ -42,17 +34,17 @@ def quantized(vectors):
 
 def test_inner_products_are_exact_with_ties_copies_and_uneven_lengths(spark):
     random = np.random.default_rng(3)
-    matrix = (random.normal(size=(1500, 16)) * 0.8 ** np.arange(16) * random.lognormal(size=(1500, 1))).astype(np.float32)
+    matrix = np.float32(random.normal(size=(1500, 16)) * 0.8 ** np.arange(16) * random.lognormal(size=(1500, 1)))
     matrix[1::3], matrix[150], matrix[200] = matrix[100], 0, -np.abs(matrix[200])
     vectors = quantized(table(spark, matrix, [*DAMAGED, (9200, [1e30, 0.0]), (50, matrix[50].tolist())]))
     found = top_inner_products(vectors, vectors.where("vec_id % 10 = 0"), 5, tile_bytes=100 * 16 * 8)
     integers = np.floor(256 * matrix.astype(np.float64)).astype(np.int64)
-    assert sorted(map(tuple, found.collect())) == brute_force(integers @ integers.T, range(0, 1500, 10))
+    assert sorted(map(tuple, found.collect())) == plain.top_scores(integers @ integers.T, range(0, 1500, 10))
 
 
 def test_inner_products_beyond_double_precision_and_with_few_or_short_rows(spark):
     big = 2_000_000_000
-    rows = local_table(spark, [(0, [big, 1]), (1, [big, 0]), (2, [big, 1]), (3, [-1]), (4, [])], "vec_id int, embedding array<int>")
+    rows = local_table(spark, enumerate([[big, 1], [big, 0], [big, 1], [-1], []]), "vec_id int, embedding array<int>")
     found = top_inner_products(rows, rows.where("vec_id = 0"), 5).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 2, big * big + 1), (0, 2, 1, big * big), (0, 3, 4, 0), (0, 4, 3, -big)]
 
@@ -82,7 +74,7 @@ def test_learned_index_holds_every_row_and_reaches_its_recall(spark):
 
     units = unit_rows(matrix)
     cosines = (units @ units.T).round(12)
-    found, expected = sorted(index.search(queries, 5).collect()), brute_force(cosines, range(0, 3000, 10))
+    found, expected = sorted(index.search(queries, 5).collect()), plain.top_scores(cosines, range(0, 3000, 10))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) >= 0.9 * len(expected)
     assert all(abs(row.score - cosines[row.query_id, row.vec_id]) < 1e-11 for row in found)
