@@ -63,3 +63,8 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = binary.buffers()
     offsets = np.frombuffer(offsets, np.int64)[binary.offset : binary.offset + len(binary) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``utf8_bytes``."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

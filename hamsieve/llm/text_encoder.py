@@ -10,12 +10,16 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from hamsieve.arrays import slices
-from hamsieve.llm.batches import concatenate_runs, lists_of, offsets_of, text_slices, utf8_bytes
+from hamsieve.llm.batches import concatenate_runs, lists_of, offsets_of, strings_of, text_slices, utf8_bytes
 
 # The tokenizer keeps about a hundred bytes for each token of a call, so it gets only this much at a time.
 _BYTES_PER_CALL = 256 * 2**10
-_WORDS_PER_CALL = 256
+
+# The tokenizer's cost per input outweighs that of a word, so up to this many words form one input.
+_WORDS_PER_INPUT = 64
+
+# Words are remembered with their ids until they take this much room. The frequent ones come early.
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 def byte_level_token_sizes(definition: str) -> np.ndarray | None:
@@ -40,8 +44,8 @@ def byte_level_token_sizes(definition: str) -> np.ndarray | None:
 class TextEncoder:
     """Ids exactly as the tokenizer gives them, with the strings of special tokens taken as plain text.
 
-    Given the ``token_sizes`` of a byte-level tokenizer, a word that repeats in a batch is encoded once,
-    which is several times faster.
+    Given the ``token_sizes`` of a byte-level tokenizer, a repeated word is looked up instead of encoded
+    again, which is several times faster.
     """
 
     def __init__(self, definition: str, token_sizes: np.ndarray | None):
@@ -51,6 +55,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_sizes = token_sizes
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of at least one text, none of them null."""
@@ -58,30 +63,39 @@ class TextEncoder:
             calls = (self._ids(texts[rows].to_pylist()) for rows in text_slices(texts, _BYTES_PER_CALL))
             return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in calls])
         words, words_per_text = _cut_before_spaces(texts)
-        coded = words.dictionary_encode()
-        return concatenate_runs(self._encode_words(coded.dictionary).take(coded.indices), words_per_text)
+        n_known = len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[n_known:])])
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = coded.dictionary, ids
+        return concatenate_runs(ids.take(coded.indices[n_known:]), words_per_text)
 
-    def _ids(self, inputs: list, **options: bool) -> list[list[int]]:
-        return [one.ids for one in self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)]
+    def _ids(self, inputs: list[str]) -> list[list[int]]:
+        return [one.ids for one in self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Many words share a call, and the bytes that the ids cover tell where each word's ids end."""
-        calls = (words[some].to_pylist() for some in slices(len(words), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._ids([call], is_pretokenized=True)[0] for call in calls), np.int32)
-        first_ids = np.searchsorted(offsets_of(self._token_sizes[ids]), utf8_bytes(words)[1])
-        return lists_of(ids, np.diff(first_ids))
+        """Words are joined where the tokenizer will split them again. The bytes that ids cover tell whose they are."""
+        data, offsets = utf8_bytes(words)
+        apart = ~_splitting_spaces(data, offsets)[offsets] | (np.arange(len(offsets)) % _WORDS_PER_INPUT == 0)
+        inputs = strings_of(data, offsets[apart])
+        calls = (self._ids(inputs[some].to_pylist()) for some in text_slices(inputs, _BYTES_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(chain.from_iterable(calls)), np.int32)
+        return lists_of(ids, np.diff(np.searchsorted(offsets_of(self._token_sizes[ids]), offsets)))
+
+
+def _splitting_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A mask, one longer than ``data``, of the spaces with a visible character of the same string behind them,
+    or any visible one before them. A byte-level tokenizer always splits before these."""
+    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    continues_visibly = visible[1:].copy()
+    continues_visibly[offsets] = False
+    return np.append((data == 0x20) & (visible[:-2] | continues_visibly[1:]), False)
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of ``texts`` and how many each has.
-
-    A byte-level tokenizer always splits before a space that has a visible character next to it.
-    """
+    """The words of ``texts`` and how many each has."""
     data, offsets = utf8_bytes(texts)
-    begins_text = np.zeros(len(data) + 1, bool)
-    begins_text[offsets] = True
-    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    begins_word = (data == 0x20) & (visible[:-2] | (visible[2:] & ~begins_text[1:]))
-    cuts = np.flatnonzero(begins_text | np.append(begins_word, True))
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.diff(np.searchsorted(cuts, offsets))
+    is_cut = _splitting_spaces(data, offsets)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return strings_of(data, cuts), np.diff(np.searchsorted(cuts, offsets))

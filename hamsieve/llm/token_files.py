@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hamsieve import storage
 from hamsieve.arrays import list_lengths
-from hamsieve.llm.batches import lists_of, offsets_of, text_slices
+from hamsieve.llm.batches import bound_arrow_batches, lists_of, offsets_of, text_slices
 from hamsieve.llm.expressions import text_or_empty
 from hamsieve.llm.text_encoder import TextEncoder, byte_level_token_sizes
 from hamsieve.llm.vocabularies import read_file
@@ -62,12 +62,15 @@ class Layout:
 
 def _encode_in_order(texts: DataFrame, definition: str, end_id: int, shards: int) -> DataFrame:
     """Rows of ``SHARD_SCHEMA``, a sorted range of documents in each partition."""
-    tokenizer = texts.sparkSession.sparkContext.broadcast((definition, byte_level_token_sizes(definition)))
+    bound_arrow_batches(texts.sparkSession)
+    # A worker holds on to a broadcast value between tasks, and with it to the words that its encoder knows.
+    per_worker = texts.sparkSession.sparkContext.broadcast({"parts": (definition, byte_level_token_sizes(definition))})
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = None, 0
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = TextEncoder(*per_worker.value["parts"])
+        encoder, offset = per_worker.value["encoder"], 0
         for batch in batches:
-            encoder = encoder or TextEncoder(*tokenizer.value)
             for rows in text_slices(batch["text"], _SLICE_BYTES):
                 ids = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids.flatten().to_numpy(), offsets_of(list_lengths(ids))[1:], end_id)
