@@ -34,8 +34,8 @@ class SimHash:
     """Texts are near copies if the fingerprints of their ``shingle_words`` differ in ``max_bits`` or fewer.
 
     The other two settings change the cost, never the result. With ``segment_bits`` of 4 and a distance of
-    2, a point visits about 31 cells and meets one in a million unrelated points. With 2 it visits about 49
-    and meets one in twenty billion, which pays beyond a billion distinct texts. A cell with more than
+    2, a point visits about 31 cells and meets one in three million unrelated points. With 2 it visits about
+    49 and meets one in 45 billion, which pays beyond a billion distinct texts. A cell with more than
     ``tile_rows`` points is cut into slices of about that many.
     """
 

@@ -7,9 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from hamsieve.llm.vocabularies import vocabulary_path
+from hamsieve.llm.vocabularies import WordPieces, vocabulary_path
 
 ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -62,3 +62,11 @@ def top_scores(scores: np.ndarray, query_ids, k: int = 5) -> list[tuple]:
         for query in query_ids
         for rank, other in enumerate([i for i in np.argsort(-scores[query], kind="stable") if i != query][:k], 1)
     ]
+
+
+def word_piece_tokenizer(pieces: WordPieces) -> Tokenizer:
+    entries = ["[UNK]", *(p for p in pieces.initial if not p.startswith("##")), *(f"##{p}" for p in pieces.continuing)]
+    vocabulary = {piece: i for i, piece in enumerate(entries)}
+    tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+    return tokenizer

@@ -5,10 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hamsieve.llm.token_counts import Automaton, count_tokens
 from hamsieve.llm.vocabularies import WordPieces, read_word_pieces, vocabulary_path
+from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose
 
 SMALL = WordPieces(frozenset({"a", "abcdx"}), frozenset({"b", "c", "cdy", "dz"}))
@@ -24,14 +24,6 @@ def greedy_count(word: str, pieces: WordPieces) -> int:
     return count
 
 
-def library_tokenizer(pieces: WordPieces) -> Tokenizer:
-    entries = ["[UNK]", *(p for p in pieces.initial if not p.startswith("##")), *(f"##{p}" for p in pieces.continuing)]
-    vocabulary = {piece: i for i, piece in enumerate(entries)}
-    tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6))
-    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    return tokenizer
-
-
 some_pieces = st.frozensets(st.text("abé", min_size=1, max_size=4), max_size=12)
 
 
@@ -53,7 +45,7 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark):
     pieces = read_word_pieces(vocabulary_path("piece_bpe_32k.model"))
     texts = [*(text for text in ODD_TEXTS if len(text or "") < 1000), "x" * 300, prose(1, 50_000, "south")]
     counted = count_tokens(documents(spark, texts), pieces)
-    tokenizer = library_tokenizer(pieces)
+    tokenizer = plain.word_piece_tokenizer(pieces)
     assert "Exchange" not in plan_of(counted)
     for row, text in zip(sorted(counted.collect()), texts, strict=True):
         encoded = tokenizer.encode((text or "").replace("\x1c", " "))
@@ -62,7 +54,7 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark):
 
 
 def test_word_piece_files_are_read_and_other_kinds_refused(tmp_path):
-    library_tokenizer(SMALL).save(str(tmp_path / "tokenizer.json"))
+    plain.word_piece_tokenizer(SMALL).save(str(tmp_path / "tokenizer.json"))
     assert read_word_pieces(str(tmp_path / "tokenizer.json")) == WordPieces(SMALL.initial | {"[UNK]"}, SMALL.continuing)
     with pytest.raises(ValueError, match="not a WordPiece"):
         read_word_pieces(vocabulary_path("byte_bpe_50k.json"))
