@@ -51,16 +51,30 @@ class Settings:
     feature_bits: int = 15
     centroids_per_language: int = 4
     sample_per_language: int = 1000
-    min_share: float = 0.4
+    min_share: float = 0.45
     seed: int = SEED
 
 
+def _in_codes(points: np.ndarray) -> np.ndarray:
+    """A mask of the runs of visible ASCII that hold a digit or an ``@``, such as keys and addresses."""
+    is_visible = (points > 0x20) & (points < 0x7F)
+    run = np.cumsum(~is_visible, dtype=np.int32)
+    is_code = np.zeros(run[-1] + 1, bool)
+    is_code[run[(points == ord("@")) | ((points >= ord("0")) & (points <= ord("9")))]] = True
+    return is_visible & is_code[run]
+
+
 def _letters(text: str) -> np.ndarray:
-    """The code points of a text's words in lower case, with one space between and around them."""
-    characters = np.frombuffer(f" {unicodedata.normalize('NFC', text).lower()} ".encode("utf-32-le"), "<U1")
-    is_letter = np.strings.isalpha(characters)
-    kept = is_letter | np.concatenate([[True], is_letter[:-1]])
-    return np.where(is_letter, characters.view("<u4"), ord(" "))[kept] if is_letter.any() else np.empty(0, "<u4")
+    """The code points of a text's words in lower case, with one space between and around them.
+
+    Codes belong to no language, so their letters count only if the text has no others.
+    """
+    points = np.frombuffer(f" {unicodedata.normalize('NFC', text).lower()} ".encode("utf-32-le"), "<u4")
+    is_letter = np.strings.isalpha(points.view("<U1"))
+    if (in_words := is_letter & ~_in_codes(points)).any():
+        is_letter = in_words
+    kept = is_letter | np.concatenate([[is_letter.any()], is_letter[:-1]])
+    return np.where(is_letter, points, ord(" "))[kept]
 
 
 def _ngram_counts(letters: np.ndarray, settings: Settings) -> SparseVector:
@@ -78,7 +92,7 @@ def _ngram_counts(letters: np.ndarray, settings: Settings) -> SparseVector:
 
 def _tf_idf(letters: np.ndarray, idf: np.ndarray, settings: Settings) -> SparseVector:
     features, counts = _ngram_counts(letters, settings)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    weights = counts.astype(np.float32) * idf[features]
     return features, weights / (np.linalg.norm(weights) or 1)
 
 
