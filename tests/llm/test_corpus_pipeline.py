@@ -64,6 +64,23 @@ def test_every_row_of_the_mix_is_encoded_without_loss(outputs):
     assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in outputs["byte_bpe"])
 
 
+@pytest.mark.parametrize(
+    "stage, expected_ids",
+    [
+        (corpus_pipeline.keep_known_languages, [3, 3]),
+        (corpus_pipeline.keep_one_of_near_copies, [1, 3]),
+        (corpus_pipeline.mask_secrets, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.mix_to_target_weights, [3, 3, 3]),
+        (corpus_pipeline.encode_and_verify, [None, 1, 2, 3, 3]),
+    ],
+    ids=[name for name, _ in corpus_pipeline.STAGES],
+)
+def test_each_stage_takes_nulls_and_repeated_rows_by_itself(spark, tmp_path, stage, expected_ids):
+    texts = [(None, None), (1, None), (2, ""), (3, "said twice"), (3, "said twice")]
+    docs = local_table(spark, [(*row, None, None, None, 0) for row in texts], f"{DOCUMENTS}, document int")
+    assert Counter(row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()) == Counter(expected_ids)
+
+
 def test_no_documents(spark, tmp_path):
     local_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
