@@ -41,6 +41,10 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def __post_init__(self):
+        if not 0 < self.window < 256:
+            raise ValueError(f"a window has 1 to 255 characters, not {self.window}")
+
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -127,7 +131,8 @@ def _random_ranges(run: Column, characters: CharacterClass) -> Column:
     """The ranges of ``run`` that windows of high entropy cover.
 
     A window of n characters with counts c has the entropy log2(n) - sum(c log2 c) / n. That sum, the *load*,
-    changes by two terms when the window moves.
+    changes by two terms when the window moves. The counts are the code points of a string, one per character of
+    the alphabet, because Spark can replace one of those without visiting the others.
     """
     width = characters.window
     terms = [round(count * math.log2(count or 1) * _UNITS_PER_BIT) for count in range(width + 1)]
@@ -139,12 +144,12 @@ def _random_ranges(run: Column, characters: CharacterClass) -> Column:
 
     def slide(before: Column, move: Column) -> Column:
         entering, leaving, end = move["entering"], move["leaving"], move["end"]
-        counts = F.transform(
-            before["counts"], lambda count, i: count + (i == entering).cast("int") - (i == leaving).cast("int")
-        )
-        rise = F.get(rise_from, F.get(before["counts"], entering))
-        fall = F.coalesce(F.get(rise_from, F.get(before["counts"], leaving) - 1), F.lit(0))
-        load = before["load"] + F.when(entering == leaving, 0).otherwise(rise - fall)
+        n_entering, n_leaving = (F.ascii(F.substr(before["counts"], at, F.lit(1))) for at in (entering, leaving))
+        entered = F.overlay(before["counts"], F.char(n_entering + 1), entering)
+        left = F.when(leaving.isNull(), entered).otherwise(F.overlay(entered, F.char(n_leaving - 1), leaving))
+        change = F.get(rise_from, n_entering) - F.coalesce(F.get(rise_from, n_leaving - 1), F.lit(0))
+        counts = F.when(entering == leaving, before["counts"]).otherwise(left)
+        load = before["load"] + F.when(entering == leaving, 0).otherwise(change)
 
         ranges, last = before["ranges"], F.try_element_at(before["ranges"], F.lit(-1))
         widened = F.array_append(F.slice(ranges, 1, F.size(ranges) - 1), _range(last["start"], end))
@@ -154,13 +159,13 @@ def _random_ranges(run: Column, characters: CharacterClass) -> Column:
 
     def moves_over(symbols: Column) -> Column:
         def move(symbol: Column, i: Column) -> Column:
-            leaving = F.coalesce(F.get(symbols, i - width), F.lit(-1))
+            leaving = F.get(symbols, i - width)
             return F.struct(symbol.alias("entering"), leaving.alias("leaving"), (i + 1).alias("end"))
 
         return F.transform(symbols, move)
 
-    symbols = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(characters.alphabet)) - 1)
-    empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0).cast("bigint"), F.expr(_NO_RANGES))
+    symbols = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(characters.alphabet)))
+    empty = state(F.repeat(F.char(F.lit(0)), len(characters.alphabet)), F.lit(0).cast("bigint"), F.expr(_NO_RANGES))
     return F.aggregate(let(symbols, moves_over), empty, slide)["ranges"]
 
 
