@@ -7,6 +7,9 @@ and abbreviations stay whole. Sentence ends are found by rule, not by a trained
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +35,6 @@ FUSED_WORDS = (
 _WORD = r"[\p{L}\p{N}]"
 _QUOTE = """(?:"|'')"""
 _CLOSER = r"""[)\]}>"'»”’]"""
-_ABBREVIATED = rf"(?<![\p{{L}}\p{{N}}'’])(?i:{'|'.join(ABBREVIATIONS)}|[a-z])"
-_TERMINATOR = rf"(?:[!?]|(?<!\.|{_ABBREVIATED})\.){_CLOSER}{{0,3}}"
-_SENTENCE_GAP = rf" (?<=[.!?] |{_CLOSER} )(?:(?<={_TERMINATOR} )|(?<=\.\.\. )(?=\p{{Lu}}))"
 
 _FINAL_STOP = rf"\.(?<!\.\.)(?=(?: |{_CLOSER})*+\z)"
 _STANDS_ALONE = r"\.{2,}+|--|`++|[;@#$%&?!*()\[\]{}<>«»“”„‘’]|[,:](?!\d)"
@@ -50,10 +50,18 @@ _SPACING = (
 )
 
 
-def sentences(text: Column | str) -> Column:
+def _sentence_gap(more_abbreviations: Sequence[str]) -> str:
+    """A pattern for the space between two sentences."""
+    stems = sorted({*ABBREVIATIONS, *(word.removesuffix(".") for word in more_abbreviations)} - {""})
+    abbreviated = rf"(?<![\p{{L}}\p{{N}}'’])(?i:{'|'.join(map(re.escape, stems))}|[a-z])"
+    terminator = rf"(?:[!?]|\.(?<!\.\.|{abbreviated}\.)){_CLOSER}{{0,3}}"
+    return rf" (?<=[.!?] |{_CLOSER} )(?:(?<={terminator} )|(?<=\.\.\. )(?=\p{{Lu}}))"
+
+
+def sentences(text: Column | str, more_abbreviations: Sequence[str] = ()) -> Column:
     """The sentences of a text, with white space reduced to single spaces."""
     single_spaced = F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]++", " "))
-    return F.array_remove(F.split(single_spaced, _SENTENCE_GAP), "")
+    return F.array_remove(F.split(single_spaced, _sentence_gap(more_abbreviations)), "")
 
 
 def sentence_tokens(sentence: Column) -> Column:

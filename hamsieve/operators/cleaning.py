@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from hamsieve.functions import text as text_functions
 from hamsieve.functions import treebank
 from hamsieve.operators.dictionaries import Lemmatizer, StopList
+from hamsieve.runtime import collect_if_small
+
+MAX_ABBREVIATIONS = 10_000
 
 LEMMAS_ONLY = ("lemmatize",)
 FULL_CLEANING = (
@@ -78,8 +81,19 @@ def token_table(rows: DataFrame, keys: Sequence[str], text: str = "text") -> Dat
     return rows.select(*keys, F.posexplode(text_functions.tokenize(text)).alias("token_no", "token"))
 
 
-def treebank_token_table(rows: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
-    """One row per Treebank token. ``sentence_no`` and ``token_no`` both count from 0 through the text."""
+def treebank_token_table(
+    rows: DataFrame, keys: Sequence[str], text: str = "text", abbreviations: DataFrame | None = None
+) -> DataFrame:
+    """One row per Treebank token. ``sentence_no`` and ``token_no`` both count from 0 through the text.
+
+    The full stop of a ``word`` in ``abbreviations`` ends no sentence, like that of the built-in ones.
+    """
+    words = []
+    if abbreviations is not None:
+        listed = collect_if_small(abbreviations.select("word").dropna(), MAX_ABBREVIATIONS)
+        if listed is None:
+            raise ValueError(f"abbreviations become part of a pattern, so there may be at most {MAX_ABBREVIATIONS}")
+        words = listed["word"].to_pylist()
 
     def numbered(sentence: Column, number: Column) -> Column:
         return F.transform(
@@ -87,7 +101,7 @@ def treebank_token_table(rows: DataFrame, keys: Sequence[str], text: str = "text
             lambda token: F.struct(number.alias("sentence_no"), token.alias("token")),
         )
 
-    tokens = F.flatten(F.transform(treebank.sentences(text), numbered))
+    tokens = F.flatten(F.transform(treebank.sentences(text, words), numbered))
     exploded = rows.select(*keys, F.posexplode(tokens).alias("token_no", "entry"))
     return exploded.select(*keys, "entry.sentence_no", "token_no", "entry.token")
 

@@ -19,6 +19,7 @@ SCHEMAS = {
     "encoder_tokens": "token string, token_vector array<float>",
     "model_weights": WEIGHTS_SCHEMA,
     "stop_words": "word string",
+    "abbreviations": "word string",
     "noun_lexicon": "lemma string",
     "noun_exceptions": "word_form string, lemma string",
 }

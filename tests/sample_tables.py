@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-DICTIONARIES = ("stop_words", "noun_lexicon", "noun_exceptions")
+DICTIONARIES = ("stop_words", "abbreviations", "noun_lexicon", "noun_exceptions")
 LOOKUP_TABLES = ("encoder_tokens", "transformer_files", "model_weights", *DICTIONARIES)
 
 CAMPAIGN = "You have been picked for a FREE prize!! Claim code Q1 now, offer ends Saturday"

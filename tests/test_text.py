@@ -84,6 +84,13 @@ def test_treebank_tokens_are_numbered_by_sentence(spark):
     assert [row.sentence_no for row in rows] == [0, 0, 0, 0, 1, 1, 1, 1, 2, 2, 3]
 
 
+def test_listed_abbreviations_end_no_sentence(spark):
+    texts = texts_table(spark, ["Ask the Dept. head, a Ph.D. in depth. Thanks."])
+    tokens = treebank_token_table(texts, [], abbreviations=local_table(spark, [["dept."], ["ph.d."]], "word string"))
+    first_sentence = [row.token for row in tokens.collect() if row.sentence_no == 0]
+    assert first_sentence == ["Ask", "the", "Dept.", "head", ",", "a", "Ph.D.", "in", "depth", "."]
+
+
 def test_treebank_tokens_lose_nothing_but_white_space(spark, small, small_dir):
     tokens = text_tokenize_treebank(spark, small_dir).toPandas().sort_values("token_no")
     rebuilt = tokens.token.replace({"``": '"', "''": '"'}).groupby(tokens.row_id).sum().to_dict()
