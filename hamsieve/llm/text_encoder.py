@@ -19,7 +19,7 @@ _BYTES_PER_CALL = 256 * 2**10
 _WORDS_PER_INPUT = 64
 
 # Words are remembered with their ids until they take this much room. The frequent ones come early.
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 
 
 def byte_level_token_sizes(definition: str) -> np.ndarray | None:

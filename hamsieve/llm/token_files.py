@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 from hamsieve import storage
 from hamsieve.arrays import list_lengths
-from hamsieve.llm.batches import bound_arrow_batches, lists_of, offsets_of, text_slices
+from hamsieve.llm.batches import bound_arrow_batches, lists_of, offsets_of, release_memory, text_slices
 from hamsieve.llm.expressions import text_or_empty
 from hamsieve.llm.text_encoder import TextEncoder, byte_level_token_sizes
 from hamsieve.llm.vocabularies import read_file
+from hamsieve.operators.joins import broadcast_if_small
 from hamsieve.runtime import task_count
 
 SHARD_SCHEMA = "shard int, doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 MANIFEST_SCHEMA = "shard int, first_doc bigint, last_doc bigint, n_docs bigint, shard_tokens bigint, shard_start bigint"
 
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 12 * 2**20
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,7 @@ def _encode_in_order(texts: DataFrame, definition: str, end_id: int, shards: int
                 offset = starts[-1]
                 placed = {"offset": starts[:-1], "n_tokens": n_tokens, "ids": lists_of(ended, n_tokens)}
                 yield pa.record_batch({"shard": batch["shard"][rows], "doc_id": batch["doc_id"][rows], **placed})
+                release_memory()
 
     # The hash spreads the rows of a much repeated id over shards, and keeps texts out of the range sample.
     keys = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
@@ -129,7 +131,7 @@ class TokenFiles:
         return rows.select("doc_id", begin.alias("start"), length.alias("n_tokens"), ids.alias("ids"))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        one_row_per_file = F.broadcast(self.manifest().select("shard", "shard_start"))
+        one_row_per_file = broadcast_if_small(self.manifest().select("shard", "shard_start"))
         start = F.col("shard_start") + F.col("offset")
         return rows.join(one_row_per_file, "shard").select("doc_id", start.alias("start"), "n_tokens", "ids")
 
