@@ -23,7 +23,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
@@ -44,6 +43,7 @@ from hamsieve.llm.batches import (
     weighted_slices,
 )
 from hamsieve.llm.expressions import text_or_empty
+from hamsieve.llm.word_splitter import WordSplitter
 from hamsieve.runtime import collect_if_small, local_table, task_count
 
 # Contractions, then letters, digits or other marks with one optional space before them, then white space.
@@ -57,8 +57,7 @@ DEFAULT_MAX_BUCKETS = 8192
 # The token-byte table is broadcast, so a larger one is refused.
 MAX_TOKENS = 2**21
 
-# How much is turned into Python strings, or decoded, at a time.
-_SPLIT_BYTES = 256 * 2**10
+# How much is decoded at a time.
 _DECODE_TOKENS = 2**20
 
 # ``values`` are runs of the given ``lengths``: the bytes of words, later their ids, or the slots of texts.
@@ -88,13 +87,12 @@ def _unpack(planes: list[bytes]) -> np.ndarray:
     return numbers
 
 
-def _explode(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _explode(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words from the most frequent down, the words per text, and the slot at each position.
 
     Slots count from 1. Words that occur once come last, in order of position, so a 0 is enough for them.
     """
-    pieces = (texts[rows].to_pylist() for rows in text_slices(texts, _SPLIT_BYTES))
-    split = pa.concat_arrays([pa.array(map(splitter.findall, piece), pa.list_(pa.string())) for piece in pieces])
+    split = splitter.split(texts)
     coded = split.flatten().dictionary_encode()
     occurrences = np.bincount(coded.indices.to_numpy())
     by_frequency = np.argsort(-occurrences, kind="stable")
@@ -102,7 +100,7 @@ def _explode(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array, np.nda
     return coded.dictionary.take(by_frequency), list_lengths(split), slot[coded.indices.to_numpy()]
 
 
-def _parcels(block: int, texts: pa.RecordBatch, splitter: regex.Pattern, n_buckets: int) -> Iterator[dict]:
+def _parcels(block: int, texts: pa.RecordBatch, splitter: WordSplitter, n_buckets: int) -> Iterator[dict]:
     words, words_per_text, slots = _explode(texts["text"], splitter)
     asked = np.fromiter(map(zlib.crc32, words.cast(pa.binary()).to_pylist()), np.int64) % n_buckets
     positions = {"lengths": _pack(words_per_text), "values": _pack(slots), "asked": _pack(asked)}
@@ -160,10 +158,10 @@ def encode(
     key_fields = texts.schema["keys"].dataType.toNullable()
     parcel_fields = StructType.fromDDL(_PARCEL).add("keys", ArrayType(key_fields))
     parcel_schema = to_arrow_schema(parcel_fields)
-    shared_ranks = spark.sparkContext.broadcast(dict(ranks))
+    splitter, shared_ranks = WordSplitter(pattern), spark.sparkContext.broadcast(dict(ranks))
 
     def explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, blocks = regex.compile(pattern), count(TaskContext.get().partitionId() << 32)
+        blocks = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for rows in text_slices(batch["text"], block_bytes):
                 parcels = _parcels(next(blocks), batch[rows], splitter, n_buckets)

@@ -1,16 +1,31 @@
 from __future__ import annotations
 
+import sys
+
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from hamsieve.llm import byte_bpe
 from hamsieve.llm.vocabularies import read_ranks, vocabulary_path
+from hamsieve.llm.word_splitter import WordSplitter
 from hamsieve.runtime import local_table
 from tests.llm.samples import LANGUAGES, ODD_TEXTS, documents, plan_of, prose
 
 BYTES_ONLY = {bytes([byte]): byte for byte in range(256)}
 
+# Letters and a digit of Unicode 17. Where they count as marks, they take the apostrophe of a contraction.
+RECENT = "\u088f's a\U000323b0'll \U00011de0't"
+
+
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_class_that_the_library_gives_it(pattern):
+    text = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
+    library = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=BYTES_ONLY, special_tokens={})
+    (words,) = WordSplitter(pattern).split(pa.array([text])).to_pylist()
+    assert len(set(words) ^ set(library.decode(library.encode_ordinary(text)))) == 0
+
 
 @pytest.mark.parametrize(
     "file_name, options",
@@ -20,7 +35,7 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, file_name, option
     ranks = read_ranks(vocabulary_path(file_name))
     library = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     many_words = " ".join(f"{number} {number}" for number in range(70_000))
-    texts = [*ODD_TEXTS, many_words, *(prose(seed, 60, LANGUAGES[seed % 3]) for seed in range(30))]
+    texts = [*ODD_TEXTS, RECENT, many_words, *(prose(seed, 60, LANGUAGES[seed % 3]) for seed in range(30))]
     encoded = byte_bpe.encode(documents(spark, texts), ranks, **options)
     rows = sorted(byte_bpe.decode(encoded, byte_bpe.token_table(spark, ranks)).collect())
     assert [row.ids for row in rows] == [library.encode_ordinary(text or "") for text in texts]
