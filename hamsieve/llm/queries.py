@@ -110,7 +110,7 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pattern matches, counted and digested, and all its spans as ``kind:start:end``."""
+    """Every document's whole pattern matches, counted and digested, and all its spans as ``kind:start:end``."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -119,7 +119,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     kinds = [rule.kind for rule in secrets.RULES]
-    return secrets.find_secrets(_documents(spark, data_dir, "text")).select(
+    return secrets.find_secrets(_documents(spark, data_dir, "text"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

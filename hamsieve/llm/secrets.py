@@ -101,14 +101,16 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
-def _rule_spans(text: Column, rule: Rule) -> Column:
+def _rule_spans(text: Column, rule: Rule, whole_matches: bool) -> Column:
+    def secret_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], rule.pattern, rule.group) if rule.group else match["value"])
+
     def span_of(match: Column) -> Column:
         end = match["start"] + F.length(match["value"])
-        secret = F.regexp_extract(match["value"], rule.pattern, rule.group) if rule.group else match["value"]
-        return _span(rule.kind, end - F.length(secret), end)
+        return _span(rule.kind, match["start"] if whole_matches else end - secret_length(match), end)
 
-    spans = F.transform(_matches(text, rule.pattern), span_of)
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    long_enough = F.filter(_matches(text, rule.pattern), lambda match: secret_length(match) >= rule.min_length)
+    return F.transform(long_enough, span_of)
 
 
 def _merged(ranges: Column) -> Column:
@@ -199,9 +201,13 @@ def find_secrets(
     rules: Sequence[Rule] = RULES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the spans in each whole ``text`` by start and then by kind as listed. There is no shuffle.
 
+    A rule's span is its ``group``, which is the part to mask. With ``whole_matches`` it is all that the
+    pattern matched, such as the name and the sign before an assigned value.
+
     Spans of different kinds may overlap. A null or empty text has none, and a very long one is searched to
     its end. Every row is kept, repeated or not, an empty table stays empty, and an input column named
     ``secrets`` is replaced.
@@ -210,7 +216,7 @@ def find_secrets(
 
     def spans_in(text: Column) -> Column:
         by_entropy = [_entropy_spans(text, classes, allow_list)] if classes else []
-        spans = F.concat(*(_rule_spans(text, rule) for rule in rules), *by_entropy)
+        spans = F.concat(*(_rule_spans(text, rule, whole_matches) for rule in rules), *by_entropy)
         keyed = F.transform(
             spans, lambda span: F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("span"))
         )

@@ -39,8 +39,8 @@ def close_pairs(prints: list[int], max_bits: int) -> set[tuple[int, int]]:
     return {(a, b) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= max_bits}
 
 
-def pattern_spans(text: str) -> list[tuple]:
-    spans = [("assign", *match.span(2)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+def pattern_spans(text: str, group: int = 2) -> list[tuple]:
+    spans = [("assign", *match.span(group)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     return spans + [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
 
