@@ -104,3 +104,14 @@ def test_the_number_of_tasks_follows_the_size_of_the_input(spark, large_dir):
     feed = session.read.parquet(f"{large_dir}/message_feed.parquet")
     assert runtime.task_count(session, feed) == Path(large_dir, "message_feed.parquet").stat().st_size // 2**16
     assert runtime.input_bytes(runtime.cut_lineage(session.range(100_000).select(F.xxhash64("id")))) > 800_000
+
+
+def test_scratch_deletes_its_own_checkpoints_and_no_others(spark):
+    foreign = runtime.cut_lineage(spark.range(10))
+    with runtime.Scratch() as scratch:
+        first = scratch.store(foreign.repartition(3), replacing=foreign)
+        (first_folder,) = scratch._written.values()
+        second = scratch.store(first.distinct(), replacing=first)
+        (second_folder,) = scratch._written.values()
+        assert second.count() == 10 and not storage.exists(spark, first_folder)
+    assert foreign.count() == 10 and not storage.exists(spark, second_folder)
