@@ -73,3 +73,18 @@ def result_of(spark, request):
             runs |= {(query, data_dir): pool.submit(query, spark, data_dir) for query in queries}
         yield lambda query, data_dir: runs[query, data_dir].result()
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch) -> list[int]:
+    """The size of each Arrow table that the driver fetches during the test."""
+    frame_type, sizes = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+
+    def fetch_and_measure(rows):
+        table = to_arrow(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", fetch_and_measure)
+    return sizes

@@ -90,6 +90,14 @@ def test_parallel_training_stays_close_to_sequential_training(spark):
     assert max(last[8].mean_loss, last[64].mean_loss) < 1.5 * last[1].mean_loss, last
 
 
+def test_the_driver_receives_one_state_per_epoch_however_many_rounds_there_are(spark, fetched_bytes):
+    settings = replace(SETTINGS, epochs=2, batches_per_merge=2)
+    _, history = train(ring_and_core(spark, 1500), ["id"], "m", settings)
+    state_bytes = 4 * 4 * network.parameter_count(settings.widths)
+    assert [report.n_examples for report in history] == [1500] * 2
+    assert sum(fetched_bytes) < 1.5 * settings.epochs * state_bytes
+
+
 def test_training_does_not_depend_on_row_order(spark):
     examples, settings = ring_and_core(spark, 1000), replace(SETTINGS, epochs=2)
     rearranged = examples.sort(F.desc("id")).coalesce(1)
