@@ -27,6 +27,9 @@ from hamsieve.runtime import MAX_BROADCAST_BYTES, collect_if_small
 # Texts summed at a time; their running totals stay in the processor's cache.
 _TEXTS_PER_STEP = 64
 
+# Tokens that are held as Python strings at a time.
+_TOKENS_PER_STEP = 4096
+
 
 class Encoder(Protocol):
     """What the jobs need from a sentence encoder. Unless it ``shuffles``, rows keep their place and order."""
@@ -150,6 +153,23 @@ def _token_hash(token: str) -> int:
     return int(hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()[:15], 16)
 
 
+def _hash_tokens(tokens: pa.Array, width: int) -> pa.Array:
+    """Each distinct token is hashed once. Texts are summed a few at a time, so little is held per occurrence."""
+    present = not_null(tokens)
+    lengths = list_lengths(tokens)[present]
+    coded, starts = tokens.flatten().dictionary_encode(), np.concatenate([[0], np.cumsum(lengths)])
+    hashes, codes = np.empty(len(coded.dictionary), np.int64), coded.indices.to_numpy()
+    for step in slices(len(hashes), _TOKENS_PER_STEP):
+        hashes[step] = [_token_hash(token) for token in coded.dictionary[step].to_pylist()]
+    components, signs = hashes % width, 1.0 - 2 * (hashes // width % 2)
+    vectors = np.empty((len(lengths), width), np.float32)
+    for step in slices(len(lengths), _TEXTS_PER_STEP):
+        n_texts, used = step.stop - step.start, codes[starts[step.start] : starts[step.stop]]
+        places = np.repeat(np.arange(n_texts) * width, lengths[step]) + components[used]
+        vectors[step] = unit_rows(np.bincount(places, signs[used], n_texts * width).reshape(-1, width))
+    return to_vectors(vectors, present)
+
+
 class HashingEncoder:
     """Signed feature hashing of all lower-cased tokens (Weinberger et al., 2009).
 
@@ -170,14 +190,7 @@ class HashingEncoder:
 
         @F.arrow_udf("array<float>")
         def hash_tokens(tokens: pa.Array) -> pa.Array:
-            present = not_null(tokens)
-            lengths = list_lengths(tokens)[present]
-            coded = tokens.flatten().dictionary_encode()
-            hashes = np.array([_token_hash(token) for token in coded.dictionary.to_pylist()], np.int64)
-            laps, components = np.divmod(hashes[coded.indices.to_numpy()], width)
-            places = np.repeat(np.arange(len(lengths)) * width, lengths) + components
-            totals = np.bincount(places, 1 - 2 * (laps % 2), len(lengths) * width)
-            return to_vectors(unit_rows(totals.reshape(-1, width)).astype(np.float32), present)
+            return _hash_tokens(tokens, width)
 
         return rows.withColumn(output, hash_tokens(tokenize(lower(text))))
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hamsieve.operators.encoders import HashingEncoder, TokenEncoder
+from hamsieve.operators.encoders import HashingEncoder, TokenEncoder, _hash_tokens
 from hamsieve.operators.transformer import TransformerEncoder, pooled_states
 from hamsieve.runtime import local_table
 from tests.sample_tables import TEXTS
@@ -67,6 +69,17 @@ def test_hashing_reads_the_whole_text_in_any_order_and_case(spark):
     assert (empty, null) == ([0.0] * 64, None)
 
 
+def test_hashing_a_batch_of_long_texts_takes_little_more_memory_than_its_vectors():
+    tokens = pa.array([[f"word{i}" for i in range(1000)]] * 2000)
+    tracemalloc.start()
+    try:
+        vectors = _hash_tokens(tokens, 768)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert vectors[0] == vectors[-1] == _hash_tokens(tokens[:1], 768)[0] and peak < 2 * vectors.nbytes
+
+
 def test_transformer_states_are_pooled_without_the_padding():
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"[PAD]": 0, "east": 1, "north": 2}))
