@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -88,3 +89,16 @@ def fetched_bytes(spark, monkeypatch) -> list[int]:
 
     monkeypatch.setattr(frame_type, "toArrow", fetch_and_measure)
     return sizes
+
+
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[], int]:
+    """A function that gives the size of the shuffle files written since the test began."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = written()
+    return lambda: written() - before
