@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hamsieve import runtime, storage
 from hamsieve.operators.copies import first_copies, share_with_copies
 from hamsieve.operators.joins import balanced_left_join
-from hamsieve.queries import evaluation, sampling
+from hamsieve.queries import evaluation, sampling, text
 
 
 @pytest.fixture
@@ -79,6 +79,26 @@ def test_splitting_shuffles_no_rows(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(sampling.train_test_split(spark, small_dir))
 
 
+def test_a_feed_that_fills_all_cores_evenly_is_embedded_without_a_shuffle(spark, small, tmp_path, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    # These messages are made up for the test.
+    columns = "id AS msg_id", "TIMESTAMP_NTZ '2025-03-03' AS received_at", "concat('see you at ', id) AS text"
+    spark.range(3 * cores, numPartitions=cores).selectExpr(*columns).write.parquet(f"{tmp_path}/message_feed.parquet")
+    (tmp_path / "transformer_files.parquet").symlink_to(small.path("transformer_files"))
+    embedded = text.embed_text_transformer(spark, str(tmp_path))
+    assert "Exchange" not in plan_of(embedded)
+    widths = sorted((row.msg_id, len(row.embedding)) for row in embedded.collect())
+    assert widths == [(msg_id, 768) for msg_id in range(3 * cores)]
+
+
+def test_rows_that_lie_in_one_of_many_partitions_are_dealt_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * cores**2, numPartitions=cores)
+    dealt = runtime.spread_if_uneven(rows.where(F.col("id") < 100 * cores))
+    assert [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()] == [100] * cores
+    assert runtime.spread_if_uneven(rows.where("id < 0")).count() == 0
+
+
 def test_a_flood_of_one_vector_never_meets_in_one_task(spark, plan_of):
     rows = spark.range(80_000).withColumn("vector", F.array(F.least("id", F.lit(1)).cast("float")))
     assert "row_number(), 10, Partial" in plan_of(first_copies(rows, 10))
